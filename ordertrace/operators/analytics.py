@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ordertrace.functions.flags import ERROR, IN_PROGRESS, NOT_REACHED, is_error_flag
 from ordertrace.functions.times import hours_between, ts_literal
 from ordertrace.operators import correlate as C
-from ordertrace.operators.joins import lookup_join
+from ordertrace.operators.joins import keyed_join, lookup_join
 from ordertrace.operators.orders import is_ssp, key_not_null
 from ordertrace.sources.loader import Sources
 from ordertrace.sources.schemas import FILE, INTERNAL, KEY, REF
@@ -136,14 +136,9 @@ def orphan_internal_rows(src: Sources) -> DataFrame:
     ref_hit = by_ref.filter(F.col(REF).isNotNull()).select(
         F.col("gvi_interface_line_id").alias("__lid"), F.col(REF).alias("__ref"), "__routed"
     )
-    j = internal.join(ids, internal["gvi_fw_interface_line_id"] == ids["gvi_interface_line_id"], "left").drop(
-        "gvi_interface_line_id"
-    )
-    j = j.join(
-        ref_hit,
-        (j["gvi_fw_interface_line_id"] == ref_hit["__lid"]) & (j[REF] == ref_hit["__ref"]),
-        "left",
-    )
+    ids = ids.withColumnRenamed("gvi_interface_line_id", "__id")
+    j = keyed_join(internal, ids, {"gvi_fw_interface_line_id": "__id"}, "left").drop("__id")
+    j = keyed_join(j, ref_hit, {"gvi_fw_interface_line_id": "__lid", REF: "__ref"}, "left")
     reason = (
         F.when(F.col("gvi_fw_interface_line_id").isNull(), F.lit("no_link"))
         .when(F.col("__id_exists").isNull(), F.lit("no_such_line"))
@@ -171,7 +166,7 @@ def uninvoiced_sales_orders(src: Sources, linked: DataFrame | None = None) -> Da
         F.col("__ref").isNotNull()
     ).distinct()
     keyed = closed.withColumn("__text", F.col("order_number").cast("string"))
-    out = keyed.join(refs, keyed["__text"] == refs["__ref"], "left_anti")
+    out = keyed_join(keyed, refs, {"__text": "__ref"}, "left_anti")
     return out.select(*KEY, "header_id", "order_number", "creation_date")
 
 

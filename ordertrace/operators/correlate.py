@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrace.functions.text import program_from_attribute
+from ordertrace.operators.joins import keyed_join
 from ordertrace.operators.orders import is_ssp, key_not_null
 from ordertrace.sources.loader import Sources
 from ordertrace.sources.schemas import FILE, INTERNAL, KEY, REF
@@ -68,17 +69,12 @@ def correlate_internal(src: Sources) -> DataFrame:
     (ref, line id) against the de-duplicated link set: repeated filewheel rows
     never multiply the output, repeated internal rows each stay.
     """
-    links = routed_links(src).withColumnRenamed(REF, "__ref")
-    internal = src.internal
-    joined = internal.join(
-        links,
-        (internal[REF] == links["__ref"]) & (internal["gvi_fw_interface_line_id"] == links["gvi_fw_interface_line_id"]),
-        "inner",
+    links = routed_links(src).select(
+        F.col(REF).alias("__ref"), F.col(FILE).alias("__file"), F.col("gvi_fw_interface_line_id").alias("__line")
     )
+    joined = keyed_join(src.internal, links, {REF: "__ref", "gvi_fw_interface_line_id": "__line"})
     return joined.select(
-        internal[REF].alias(REF),
-        links[FILE].alias(FILE),
-        *[internal[f.name] for f in INTERNAL.fields if f.name != REF],
+        F.col(REF), F.col("__file").alias(FILE), *[F.col(f.name) for f in INTERNAL.fields if f.name != REF]
     )
 
 
@@ -151,17 +147,8 @@ def link_sales_orders(src: Sources, correlated: DataFrame | None = None) -> Data
         .distinct()
     )
     headers = src.order_headers
-    joined = handoffs.join(
-        headers,
-        (handoffs[REF] == headers["cust_po_number"])
-        & (handoffs["subs_order_number_from"] == headers["orig_sys_document_ref"]),
-        "inner",
-    )
-    return joined.select(
-        handoffs[REF].alias(REF),
-        handoffs[FILE].alias(FILE),
-        *[headers[c] for c in headers.columns],
-    )
+    joined = keyed_join(handoffs, headers, {REF: "cust_po_number", "subs_order_number_from": "orig_sys_document_ref"})
+    return joined.select(F.col(REF), F.col(FILE), *[F.col(c) for c in headers.columns])
 
 
 def _linked_with_lines(src: Sources, linked: DataFrame | None) -> DataFrame:
@@ -239,7 +226,7 @@ def invoice_facts(src: Sources, facts: DataFrame | None = None) -> DataFrame:
         "interface_header_attribute1",
         F.col("creation_date").alias("invoice_creation_date"),
     )
-    linked = numbers.join(headers, numbers["__order_text"] == headers["interface_header_attribute1"], "inner")
+    linked = keyed_join(numbers, headers, {"__order_text": "interface_header_attribute1"})
     lines = src.invoice_lines.select("customer_trx_id", F.col("creation_date").alias("line_creation_date"))
     with_lines = linked.join(lines, "customer_trx_id", "inner")
     return with_lines.select(
@@ -273,17 +260,11 @@ def branch_invoices(
     inv_facts = invoice_facts(src, facts) if inv_facts is None else inv_facts
     branches = split_programs(order_programs(src)) if branches is None else branches
     numbers = branch_order_numbers(attribute_programs(facts), branches)
-    joined = inv_facts.join(
-        numbers,
-        (inv_facts[REF] == numbers[REF])
-        & (inv_facts[FILE] == numbers[FILE])
-        & (inv_facts["interface_header_attribute1"] == numbers["__order_text"]),
-        "inner",
-    )
+    joined = keyed_join(inv_facts, numbers, {REF: REF, FILE: FILE, "interface_header_attribute1": "__order_text"})
     return joined.select(
-        inv_facts[REF],
-        inv_facts[FILE],
-        numbers["program"],
+        F.col(REF),
+        F.col(FILE),
+        F.col("program"),
         "invoice_creation_date",
         "line_creation_date",
         "customer_trx_id",

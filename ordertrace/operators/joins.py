@@ -22,3 +22,28 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on: str | list[str], max_rows:
     """
     side = F.broadcast(lookup) if has_at_most(lookup, max_rows) else lookup
     return df.join(side, on=on, how="left")
+
+
+def keyed_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: dict[str, str],
+    how: str = "inner",
+    null_safe: tuple[str, ...] = (),
+    prefix: str = "__r_",
+) -> DataFrame:
+    """Join on pairs of differently named columns ``{left_col: right_col}``.
+
+    Right-side columns whose names also exist on the left are renamed with
+    ``prefix`` first, so every column is addressed by a unique name and joins
+    of tables derived from the same source stay unambiguous.  Left columns in
+    ``null_safe`` match NULL to NULL.
+    """
+    renames = {c: f"{prefix}{c}" for c in right.columns if c in left.columns}
+    r = right.select([F.col(c).alias(renames.get(c, c)) for c in right.columns])
+    cond = None
+    for lcol, rcol in on.items():
+        rname = renames.get(rcol, rcol)
+        term = F.col(lcol).eqNullSafe(F.col(rname)) if lcol in null_safe else F.col(lcol) == F.col(rname)
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, how)

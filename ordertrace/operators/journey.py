@@ -22,6 +22,7 @@ from ordertrace.functions.flags import COMPLETED, NOT_REACHED, label_of_rank, la
 from ordertrace.functions.times import ts_literal
 from ordertrace.operators import correlate as C
 from ordertrace.operators import rollups as R
+from ordertrace.operators.joins import keyed_join
 from ordertrace.operators.orders import order_details
 from ordertrace.sources.loader import Sources
 from ordertrace.sources.schemas import FILE, KEY, REF
@@ -191,41 +192,32 @@ def order_journey(src: Sources, parts: JourneyInputs | None = None) -> DataFrame
     """Every order's journey: one row per (order, step_seq)."""
     parts = JourneyInputs.build(src) if parts is None else parts
     steps = scaffold(parts.programs)
-    values = _values(parts).select(
-        *[F.col(c).alias(f"__v_{c}") for c in (*KEY, "step_key", "program")],
-        "status",
-        "event_time",
-        "line_count",
-        "error_code",
-        "flow_status_code",
-        "order_number",
-        "invoice_number",
-    )
-    cond = (
-        (steps[REF] == values[f"__v_{REF}"])
-        & (steps[FILE] == values[f"__v_{FILE}"])
-        & (steps["step_key"] == values["__v_step_key"])
-        & steps["program"].eqNullSafe(values["__v_program"])
+    values = _values(parts)
+    joined = keyed_join(
+        steps,
+        values,
+        {REF: REF, FILE: FILE, "step_key": "step_key", "program": "program"},
+        "left",
+        null_safe=("program",),
     )
-    joined = steps.join(values, cond, "left")
     is_split_step = F.col("step_key") == C.STEP_SPLIT
     name, desc = _step_name(F.col("step_key"), F.col("program"), F.col("program_count"))
     return joined.select(
-        *[steps[c] for c in KEY],
+        *[F.col(c) for c in KEY],
         F.col("step_seq"),
         F.col("step_key"),
         name.alias("step"),
         desc.alias("description"),
         F.when(F.col("step_key").startswith("gom_"), F.lit("GOM")).otherwise(F.lit("GVI")).alias("source_db"),
-        F.when(is_split_step, F.lit(COMPLETED)).otherwise(F.coalesce(F.col("status"), F.lit(NOT_REACHED))).alias(
-            "status"
-        ),
+        F.when(is_split_step, F.lit(COMPLETED))
+        .otherwise(F.coalesce(F.col("status"), F.lit(NOT_REACHED)))
+        .alias("status"),
         F.col("event_time"),
         F.when(is_split_step, F.lit(None).cast("long"))
         .otherwise(F.coalesce(F.col("line_count"), F.lit(0)).cast("long"))
         .alias("line_count"),
         F.col("error_code"),
-        steps["program"].alias("program"),
+        F.col("program"),
         F.when(is_split_step, F.col("programs")).alias("programs"),
         F.col("flow_status_code"),
         F.col("order_number"),

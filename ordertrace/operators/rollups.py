@@ -17,6 +17,7 @@ from ordertrace.functions.flags import COMPLETED, IN_PROGRESS, NOT_REACHED, flag
 from ordertrace.functions.text import fold_upper
 from ordertrace.functions.times import epoch_if_null
 from ordertrace.operators import correlate as C
+from ordertrace.operators.joins import keyed_join
 from ordertrace.operators.orders import is_ssp, key_not_null
 from ordertrace.sources.loader import Sources
 from ordertrace.sources.schemas import FILE, KEY, REF
@@ -179,13 +180,7 @@ def sales_order_status(src: Sources, facts: DataFrame | None = None, programs: D
 
 def _left_owner_join(owners: DataFrame, agg: DataFrame) -> DataFrame:
     """Left join on the order key and a nullable owner program (NULL matches NULL)."""
-    right = agg.select(*[F.col(c).alias(f"__r_{c}") if c in (*KEY, "owner") else F.col(c) for c in agg.columns])
-    cond = (
-        (owners[REF] == right[f"__r_{REF}"])
-        & (owners[FILE] == right[f"__r_{FILE}"])
-        & owners["owner"].eqNullSafe(right["__r_owner"])
-    )
-    joined = owners.join(right, cond, "left")
+    joined = keyed_join(owners, agg, {REF: REF, FILE: FILE, "owner": "owner"}, "left", null_safe=("owner",))
     return joined.drop(f"__r_{REF}", f"__r_{FILE}", "__r_owner")
 
 
