@@ -162,7 +162,7 @@ def internal_stages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_programs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.order_programs(sources(spark, source_dir))
+    return R.order_programs(sources(spark, source_dir))
 
 
 def link_sales_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,7 +186,7 @@ def invoice_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def branch_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.branch_invoices(sources(spark, source_dir))
+    return R.branch_invoices(sources(spark, source_dir))
 
 
 # Rollups --------------------------------------------------------------------
@@ -197,23 +197,23 @@ def stage_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def branch_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.branch_rollup(sources(spark, source_dir))
+    return J.branch_rollup(sources(spark, source_dir))
 
 
 def sales_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.sales_order_status(sources(spark, source_dir))
+    return J.sales_order_status(sources(spark, source_dir))
 
 
 def latest_sales_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.latest_sales_order(sources(spark, source_dir))
+    return J.latest_sales_order(sources(spark, source_dir))
 
 
 def invoice_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.invoice_status(sources(spark, source_dir))
+    return J.invoice_status(sources(spark, source_dir))
 
 
 def latest_invoice(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.latest_invoice(sources(spark, source_dir))
+    return J.latest_invoice(sources(spark, source_dir))
 
 
 def delivery_checkpoint(spark: SparkSession, source_dir: str) -> DataFrame:

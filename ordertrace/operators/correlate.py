@@ -101,30 +101,6 @@ def internal_stages(src: Sources, correlated: DataFrame | None = None) -> DataFr
     )
 
 
-def order_programs(src: Sources, correlated: DataFrame | None = None) -> DataFrame:
-    """Program branches of every order: routed filewheel programs first, then
-    programs seen only on its internal rows, each group by code point.
-
-    Every order with a complete key gets a row (an empty list when it has no
-    program).  The per-order list is bounded by the number of distinct programs.
-    """
-    corr = correlate_internal(src) if correlated is None else correlated
-    fw = key_not_null(src.filewheel).filter(F.col("program").isNotNull() & ~is_ssp(F.col("program")))
-    from_fw = fw.select(*KEY, "program", F.lit(0).alias("origin"))
-    from_internal = corr.filter(F.col("program").isNotNull()).select(*KEY, "program", F.lit(1).alias("origin"))
-    distinct = from_fw.unionByName(from_internal).groupBy(*KEY, "program").agg(F.min("origin").alias("origin"))
-    listed = distinct.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("origin", "program"))).alias("__p"))
-    listed = listed.select(*KEY, F.transform("__p", lambda s: s["program"]).alias("programs"))
-    all_orders = orders(src).join(listed, KEY, "left")
-    programs = F.coalesce(F.col("programs"), F.array().cast("array<string>"))
-    return all_orders.select(
-        *KEY,
-        programs.alias("programs"),
-        F.size(programs).cast("long").alias("program_count"),
-        (F.size(programs) >= 2).alias("is_split"),
-    )
-
-
 def split_programs(programs: DataFrame) -> DataFrame:
     """(order, program, branch_index) for every branch of a split order."""
     split = programs.filter(F.col("program_count") >= 2)
@@ -238,37 +214,3 @@ def invoice_facts(src: Sources, facts: DataFrame | None = None) -> DataFrame:
         "complete_flag",
         "interface_header_attribute1",
     ).distinct()
-
-
-def branch_order_numbers(facts_with_program: DataFrame, branches: DataFrame) -> DataFrame:
-    """Distinct (split order, program, order-number text) of facts assigned to that program."""
-    assigned = facts_with_program.filter(F.col("order_number").isNotNull()).select(
-        *KEY, "program", F.col("order_number").cast("string").alias("__order_text")
-    ).distinct()
-    return assigned.join(branches.select(*KEY, "program"), [*KEY, "program"], "inner")
-
-
-def branch_invoices(
-    src: Sources,
-    facts: DataFrame | None = None,
-    inv_facts: DataFrame | None = None,
-    branches: DataFrame | None = None,
-) -> DataFrame:
-    """Invoice facts of split orders, assigned to every branch whose sales orders carry
-    the invoice's order number (one number under two programs lands in both)."""
-    facts = sales_order_facts(src) if facts is None else facts
-    inv_facts = invoice_facts(src, facts) if inv_facts is None else inv_facts
-    branches = split_programs(order_programs(src)) if branches is None else branches
-    numbers = branch_order_numbers(attribute_programs(facts), branches)
-    joined = keyed_join(inv_facts, numbers, {REF: REF, FILE: FILE, "interface_header_attribute1": "__order_text"})
-    return joined.select(
-        F.col(REF),
-        F.col(FILE),
-        F.col("program"),
-        "invoice_creation_date",
-        "line_creation_date",
-        "customer_trx_id",
-        "trx_number",
-        "complete_flag",
-        "interface_header_attribute1",
-    )

@@ -67,23 +67,23 @@ class JourneyInputs:
 
     src: Sources
     correlated: DataFrame
-    programs: DataFrame
-    branches: DataFrame
     grain: DataFrame
+    programs: DataFrame
     facts: DataFrame
     invoice_facts: DataFrame
-    branch_invoices: DataFrame
+
+    @property
+    def branches(self) -> DataFrame:
+        return C.split_programs(self.programs)
 
     @classmethod
     def build(cls, src: Sources) -> "JourneyInputs":
         correlated = C.correlate_internal(src)
-        programs = C.order_programs(src, correlated)
-        branches = C.split_programs(programs)
-        grain = R.stage_grain(src, correlated)
+        grain = R.interface_grain(src, correlated)
+        programs = R.programs_from_grain(grain)
         facts = C.sales_order_facts(src, C.link_sales_orders(src, correlated))
         inv_facts = C.invoice_facts(src, facts)
-        branch_inv = C.branch_invoices(src, facts, inv_facts, branches)
-        return cls(src, correlated, programs, branches, grain, facts, inv_facts, branch_inv)
+        return cls(src, correlated, grain, programs, C.attribute_programs(facts), inv_facts)
 
 
 def _step(seq: Column, key: str, program: Column) -> Column:
@@ -109,70 +109,27 @@ def scaffold(programs: DataFrame) -> DataFrame:
     return programs.select(*KEY, "programs", "program_count", F.inline(steps))
 
 
-def _values(parts: JourneyInputs) -> DataFrame:
-    """Union of every step's values, keyed by (order, step_key, program)."""
+def step_values(parts: JourneyInputs) -> DataFrame:
+    """Every value a step can take, keyed by (order, step_key, program).
+
+    Per-order values carry a NULL program (unsplit orders and the intake
+    step); per-program values carry the program (branches of split orders).
+    The keys are unique, so the scaffold's left join never multiplies steps.
+    """
     none_s = F.lit(None).cast("string")
     gvi = R.stage_rollup(parts.src, parts.grain).select(
-        *KEY,
-        "step_key",
-        none_s.alias("program"),
-        "status",
-        "event_time",
-        "line_count",
-        "error_code",
-        none_s.alias("flow_status_code"),
-        none_s.alias("order_number"),
-        none_s.alias("invoice_number"),
+        *KEY, "step_key", none_s.alias("program"), "status", "event_time", "line_count", "error_code"
     )
-    branch = R.branch_rollup(parts.src, parts.grain, parts.branches).select(
-        *KEY,
-        "step_key",
-        "program",
-        "status",
-        "event_time",
-        "line_count",
-        "error_code",
+    branch = R.branch_grain(parts.grain)
+    interface = gvi.unionByName(branch).select(
+        "*",
         none_s.alias("flow_status_code"),
         none_s.alias("order_number"),
         none_s.alias("invoice_number"),
     )
-    owners = R.step_owners(parts.programs).withColumnRenamed("program", "owner")
-
-    so_assigned = R.assign_to_owners(C.attribute_programs(parts.facts), parts.programs, "program")
-    so = R._left_owner_join(owners, R.sales_order_aggregate(so_assigned))
-    so_n = F.coalesce(F.col("line_count"), F.lit(0)).cast("long")
-    sales = so.select(
-        *KEY,
-        F.lit(C.STEP_SALES_ORDER).alias("step_key"),
-        F.col("owner").alias("program"),
-        R._closed_status(so_n).alias("status"),
-        "event_time",
-        so_n.alias("line_count"),
-        none_s.alias("error_code"),
-        F.col("__latest_status")["s"].alias("flow_status_code"),
-        F.col("__latest_number")["o"].cast("string").alias("order_number"),
-        none_s.alias("invoice_number"),
-    )
-
-    inv_rows = R.assign_to_owners(parts.invoice_facts, parts.programs, None).unionByName(
-        parts.branch_invoices.withColumnRenamed("program", "owner")
-    )
-    inv = R._left_owner_join(owners, R.invoice_aggregate(inv_rows))
-    inv_n = F.coalesce(F.col("line_count"), F.lit(0)).cast("long")
-    label, number = R.latest_invoice_values()
-    invoices = inv.select(
-        *KEY,
-        F.lit(C.STEP_INVOICE).alias("step_key"),
-        F.col("owner").alias("program"),
-        R._closed_status(inv_n).alias("status"),
-        "event_time",
-        inv_n.alias("line_count"),
-        none_s.alias("error_code"),
-        label.alias("flow_status_code"),
-        none_s.alias("order_number"),
-        number.alias("invoice_number"),
-    )
-    return gvi.unionByName(branch).unionByName(sales).unionByName(invoices)
+    sales = R.sales_values(parts.facts)
+    invoices = R.invoice_values(parts.invoice_facts, parts.facts)
+    return interface.unionByName(sales).unionByName(invoices)
 
 
 def _step_name(step_key: Column, program: Column, program_count: Column) -> tuple[Column, Column]:
@@ -192,7 +149,7 @@ def order_journey(src: Sources, parts: JourneyInputs | None = None) -> DataFrame
     """Every order's journey: one row per (order, step_seq)."""
     parts = JourneyInputs.build(src) if parts is None else parts
     steps = scaffold(parts.programs)
-    values = _values(parts)
+    values = step_values(parts)
     joined = keyed_join(
         steps,
         values,
@@ -226,6 +183,53 @@ def order_journey(src: Sources, parts: JourneyInputs | None = None) -> DataFrame
     )
 
 
+def _steps_of(journey: DataFrame, step_key: str) -> DataFrame:
+    return journey.filter(F.col("step_key") == step_key)
+
+
+def sales_order_status(src: Sources, journey: DataFrame | None = None) -> DataFrame:
+    """Sales-order step of each unsplit order (program NULL) and of each branch of a split order.
+
+    Completed when every non-empty header status is CLOSED (ignoring case),
+    Not Reached without facts, else In Progress; never Error.
+    """
+    steps = _steps_of(order_journey(src) if journey is None else journey, C.STEP_SALES_ORDER)
+    return steps.select(*KEY, "program", "status", "event_time", "line_count")
+
+
+def latest_sales_order(src: Sources, journey: DataFrame | None = None) -> DataFrame:
+    """Newest non-empty header status and order number of each sales-order step with facts."""
+    steps = _steps_of(order_journey(src) if journey is None else journey, C.STEP_SALES_ORDER)
+    return steps.filter(F.col("line_count") > 0).select(*KEY, "program", "flow_status_code", "order_number")
+
+
+def invoice_status(src: Sources, journey: DataFrame | None = None) -> DataFrame:
+    """Invoice step of each unsplit order and of each branch of a split order."""
+    steps = _steps_of(order_journey(src) if journey is None else journey, C.STEP_INVOICE)
+    return steps.select(*KEY, "program", "status", "event_time", "line_count")
+
+
+def latest_invoice(src: Sources, journey: DataFrame | None = None) -> DataFrame:
+    """Completion label and invoice number of the newest invoice rows of each invoice step."""
+    steps = _steps_of(order_journey(src) if journey is None else journey, C.STEP_INVOICE)
+    return steps.filter(F.col("line_count") > 0).select(
+        *KEY, "program", F.col("flow_status_code").alias("status_label"), "invoice_number"
+    )
+
+
+def branch_rollup(src: Sources, parts: JourneyInputs | None = None) -> DataFrame:
+    """Routed, validation and hand-off rows of split orders per program branch.
+
+    One row per (order, program, step) that has rows; the error code is
+    always NULL on branch steps.
+    """
+    parts = JourneyInputs.build(src) if parts is None else parts
+    rows = R.branch_grain(parts.grain)
+    return rows.join(parts.branches.select(*KEY, "program"), [*KEY, "program"], "left_semi").select(
+        *KEY, "program", "step_key", "status", "event_time", "line_count", "error_code"
+    )
+
+
 def overall_status(journey: DataFrame) -> DataFrame:
     """error > processing > completed > pending over all steps of each order."""
     agg = journey.groupBy(*KEY).agg(F.max(rank_of_status(F.col("status"))).alias("__rank"))

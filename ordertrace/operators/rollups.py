@@ -1,11 +1,20 @@
 """Per-step rollups of every order: status, event time, row count, error code.
 
-Statuses are aggregated as integer ranks (a hash aggregate with map-side
-combine), so a hot order is reduced inside each task before the shuffle.
-The interface-stage rollup is computed once at the grain
-(order, step, program) and rolled up again to (order, step): the second
-aggregate reads the already reduced rows, and the branch rollup of split
-orders is a filter and join of the same reduced rows.
+All interface rows of an order (intake/routing rows and its correlated
+internal rows) are reduced once, at the grain (order, origin, step, program),
+by a map-side-combined aggregate; statuses travel as integer ranks.  That
+single reduced table feeds everything else:
+
+* the per-order program lists (routed filewheel programs first, then
+  programs seen only on internal rows),
+* the per-step rollup (re-aggregated to (order, step)),
+* the per-branch rollup of split orders (the grain rows themselves).
+
+Sales-order and invoice steps are built the same way: partial aggregates per
+(order, program) that merge into per-order values, so both the unsplit and
+the split view come from one pass.  All partials are mergeable (count, max,
+bool_and, struct max), which is what keeps a hot order cheap: each task
+reduces its share before the shuffle.
 """
 
 from __future__ import annotations
@@ -20,20 +29,30 @@ from ordertrace.operators import correlate as C
 from ordertrace.operators.joins import keyed_join
 from ordertrace.operators.orders import is_ssp, key_not_null
 from ordertrace.sources.loader import Sources
-from ordertrace.sources.schemas import FILE, KEY, REF
+from ordertrace.sources.schemas import KEY
 
+FROM_FILEWHEEL = 0
+FROM_INTERNAL = 1
+BRANCH_GVI_STEPS = (C.STEP_ROUTED, C.STEP_INBOUND, C.STEP_OUTBOUND)
 
-def stage_rows(src: Sources, correlated: DataFrame | None = None) -> DataFrame:
-    """Interface rows of orders with a complete key, tagged with their step.
 
-    Columns: key, program, step_key, rank, event_ts (latest of the two dates),
-    line_number, error_code.
+def interface_rows(src: Sources, correlated: DataFrame | None = None) -> DataFrame:
+    """Every interface row of an order with a complete key, tagged with its step.
+
+    Filewheel rows: intake (program SSP), routed (other program) or no step
+    (NULL program).  Correlated internal rows: inbound (NULL direction),
+    outbound ('OUTBOUND') or no step (any other direction).  Rows without a
+    step still count for the order's existence and its program list.
     """
-    fw_lines = key_not_null(src.filewheel).filter(F.col("program").isNotNull())
-    fw_rows = fw_lines.select(
+    program = F.col("program")
+    fw = key_not_null(src.filewheel).select(
         *KEY,
-        "program",
-        F.when(F.col("program") == "SSP", F.lit(C.STEP_SSP)).otherwise(F.lit(C.STEP_ROUTED)).alias("step_key"),
+        F.lit(FROM_FILEWHEEL).alias("origin"),
+        program,
+        F.when(program.isNull(), F.lit(None).cast("string"))
+        .when(is_ssp(program), F.lit(C.STEP_SSP))
+        .otherwise(F.lit(C.STEP_ROUTED))
+        .alias("step_key"),
         "process_flag",
         "error_code",
         "line_number",
@@ -42,20 +61,22 @@ def stage_rows(src: Sources, correlated: DataFrame | None = None) -> DataFrame:
     )
     corr = C.correlate_internal(src) if correlated is None else correlated
     direction = F.col("direction")
-    step = F.when(direction.isNull(), F.lit(C.STEP_INBOUND)).when(direction == "OUTBOUND", F.lit(C.STEP_OUTBOUND))
-    int_rows = corr.select(
+    internal = corr.select(
         *KEY,
-        "program",
-        step.alias("step_key"),
+        F.lit(FROM_INTERNAL).alias("origin"),
+        program,
+        F.when(direction.isNull(), F.lit(C.STEP_INBOUND))
+        .when(direction == "OUTBOUND", F.lit(C.STEP_OUTBOUND))
+        .alias("step_key"),
         "process_flag",
         "error_code",
         "line_number",
         "creation_date",
         "last_update_date",
-    ).filter(F.col("step_key").isNotNull())
-    rows = fw_rows.unionByName(int_rows)
-    return rows.select(
+    )
+    return fw.unionByName(internal).select(
         *KEY,
+        "origin",
         "program",
         "step_key",
         flag_rank(F.col("process_flag")).alias("rank"),
@@ -70,10 +91,10 @@ def _error_pick(line_number: Column, code: Column) -> Column:
     return F.when(code.isNotNull(), F.struct(line_number.isNull().alias("n"), line_number.alias("l"), code.alias("c")))
 
 
-def stage_grain(src: Sources, correlated: DataFrame | None = None) -> DataFrame:
-    """Partial rollup at (order, step, program): the shared input of both rollups."""
-    rows = stage_rows(src, correlated)
-    return rows.groupBy(*KEY, "step_key", "program").agg(
+def interface_grain(src: Sources, correlated: DataFrame | None = None) -> DataFrame:
+    """Interface rows reduced to (order, origin, step, program)."""
+    rows = interface_rows(src, correlated)
+    return rows.groupBy(*KEY, "origin", "step_key", "program").agg(
         F.max("rank").alias("rank"),
         F.max("event_ts").alias("event_time"),
         F.count(F.lit(1)).alias("line_count"),
@@ -81,10 +102,37 @@ def stage_grain(src: Sources, correlated: DataFrame | None = None) -> DataFrame:
     )
 
 
+def programs_from_grain(grain: DataFrame) -> DataFrame:
+    """Program list of every order with a complete key (empty when it has none).
+
+    Routed filewheel programs first, then programs found only on internal rows
+    (any direction, SSP included), each group by code point.  The lists are
+    bounded by the number of distinct programs.
+    """
+    program = F.col("program")
+    from_fw = F.when((F.col("origin") == FROM_FILEWHEEL) & (F.col("step_key") == C.STEP_ROUTED), program)
+    from_internal = F.when(F.col("origin") == FROM_INTERNAL, program)
+    agg = grain.groupBy(*KEY).agg(
+        F.array_sort(F.collect_set(from_fw)).alias("__fw"),
+        F.array_sort(F.collect_set(from_internal)).alias("__int"),
+    )
+    programs = F.concat(F.col("__fw"), F.array_except(F.col("__int"), F.col("__fw")))
+    return agg.select(
+        *KEY,
+        programs.alias("programs"),
+        F.size(programs).cast("long").alias("program_count"),
+        (F.size(programs) >= 2).alias("is_split"),
+    )
+
+
+def order_programs(src: Sources) -> DataFrame:
+    return programs_from_grain(interface_grain(src))
+
+
 def stage_rollup(src: Sources, grain: DataFrame | None = None) -> DataFrame:
     """Per order and interface step: worst status, latest time, rows, first error code."""
-    grain = stage_grain(src) if grain is None else grain
-    agg = grain.groupBy(*KEY, "step_key").agg(
+    grain = interface_grain(src) if grain is None else grain
+    agg = grain.filter(F.col("step_key").isNotNull()).groupBy(*KEY, "step_key").agg(
         F.max("rank").alias("rank"),
         F.max("event_time").alias("event_time"),
         F.sum("line_count").cast("long").alias("line_count"),
@@ -100,16 +148,17 @@ def stage_rollup(src: Sources, grain: DataFrame | None = None) -> DataFrame:
     )
 
 
-def branch_rollup(src: Sources, grain: DataFrame | None = None, branches: DataFrame | None = None) -> DataFrame:
-    """Per split order, program and non-intake interface step; the error code is always NULL."""
-    grain = stage_grain(src) if grain is None else grain
-    branches = C.split_programs(C.order_programs(src)) if branches is None else branches
-    per_program = grain.filter((F.col("step_key") != C.STEP_SSP) & F.col("program").isNotNull())
-    joined = per_program.join(branches.select(*KEY, "program"), [*KEY, "program"], "inner")
-    return joined.select(
+def branch_grain(grain: DataFrame) -> DataFrame:
+    """Grain rows that can feed a branch step: routed, validation or hand-off with a program.
+
+    Routed rows come only from filewheel and the other two only from internal
+    rows, so (order, step, program) is already unique here.
+    """
+    rows = grain.filter(F.col("step_key").isin(*BRANCH_GVI_STEPS) & F.col("program").isNotNull())
+    return rows.select(
         *KEY,
-        "program",
         "step_key",
+        "program",
         status_of_rank(F.col("rank")).alias("status"),
         "event_time",
         F.col("line_count").cast("long").alias("line_count"),
@@ -117,173 +166,111 @@ def branch_rollup(src: Sources, grain: DataFrame | None = None, branches: DataFr
     )
 
 
-def step_owners(programs: DataFrame) -> DataFrame:
-    """(order, program) rows owning a sales-order and an invoice step: NULL for an
-    order with fewer than two programs, one row per program of a split order."""
-    unsplit = programs.filter(F.col("program_count") < 2).select(*KEY, F.lit(None).cast("string").alias("program"))
-    split = C.split_programs(programs).select(*KEY, "program")
-    return unsplit.unionByName(split)
-
-
-def assign_to_owners(rows: DataFrame, programs: DataFrame, program_col: str | None) -> DataFrame:
-    """Give rows of an order the step owner they count for.
-
-    In an unsplit order every row counts (owner NULL); in a split order a row
-    counts for the branch whose program equals ``program_col`` and otherwise
-    for none.
-    """
-    counts = programs.select(*KEY, "program_count")
-    with_n = rows.join(counts, KEY, "inner")
-    if program_col is None:
-        owner = F.lit(None).cast("string")
-        return with_n.filter(F.col("program_count") < 2).withColumn("owner", owner).drop("program_count")
-    owner = F.when(F.col("program_count") < 2, F.lit(None).cast("string")).otherwise(F.col(program_col))
-    assigned = with_n.withColumn("owner", owner)
-    # In split orders only rows whose program is one of the order's count.
-    branch_set = C.split_programs(programs).select(*KEY, F.col("program").alias("owner"), F.lit(True).alias("__ok"))
-    kept = assigned.join(branch_set, [*KEY, "owner"], "left").filter(
-        (F.col("program_count") < 2) | F.col("__ok").isNotNull()
-    )
-    return kept.drop("program_count", "__ok")
-
-
-def _closed_status(n: Column) -> Column:
-    """Not Reached without rows; Completed when every non-NULL value equals the done
-    value ignoring case (and there is one); else In Progress."""
-    all_done = F.coalesce(F.col("__all_done"), F.lit(False))
-    return (
-        F.when(n == 0, F.lit(NOT_REACHED)).when(all_done, F.lit(COMPLETED)).otherwise(F.lit(IN_PROGRESS))
-    )
-
-
-def sales_order_status(src: Sources, facts: DataFrame | None = None, programs: DataFrame | None = None) -> DataFrame:
-    """Sales-order step of each order, or of each branch of a split order.
-
-    Status uses header statuses only: Completed when all non-empty ones are
-    CLOSED (ignoring case), In Progress otherwise, never Error.
-    """
-    facts = C.sales_order_facts(src) if facts is None else facts
-    programs = C.order_programs(src) if programs is None else programs
-    assigned = assign_to_owners(C.attribute_programs(facts), programs, "program")
-    agg = sales_order_aggregate(assigned)
-    owners = step_owners(programs).withColumnRenamed("program", "owner")
-    joined = _left_owner_join(owners, agg)
-    n = F.coalesce(F.col("line_count"), F.lit(0)).cast("long")
-    return joined.select(
-        *KEY,
-        F.col("owner").alias("program"),
-        _closed_status(n).alias("status"),
-        "event_time",
-        n.alias("line_count"),
-    )
-
-
-def _left_owner_join(owners: DataFrame, agg: DataFrame) -> DataFrame:
-    """Left join on the order key and a nullable owner program (NULL matches NULL)."""
-    joined = keyed_join(owners, agg, {REF: REF, FILE: FILE, "owner": "owner"}, "left", null_safe=("owner",))
-    return joined.drop(f"__r_{REF}", f"__r_{FILE}", "__r_owner")
+def _closed_status(n: Column, all_done: Column) -> Column:
+    """Not Reached without rows; Completed when every non-NULL value is the done value
+    (and there is one); else In Progress."""
+    done = F.coalesce(all_done, F.lit(False))
+    return F.when(n == 0, F.lit(NOT_REACHED)).when(done, F.lit(COMPLETED)).otherwise(F.lit(IN_PROGRESS))
 
 
-def sales_order_aggregate(assigned: DataFrame) -> DataFrame:
+def sales_partials(facts_with_program: DataFrame) -> DataFrame:
+    """Mergeable sales-order aggregates per (order, attribute program)."""
     status = F.col("flow_status_code")
-    newest = F.struct(
-        epoch_if_null(F.col("header_creation_date")).alias("t"),
-        F.col("order_number").alias("o"),
-        status.alias("s"),
+    newest_status = F.struct(
+        epoch_if_null(F.col("header_creation_date")).alias("t"), F.col("order_number").alias("o"), status.alias("s")
     )
-    return assigned.groupBy(*KEY, "owner").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.bool_and(F.when(status.isNotNull(), fold_upper(status) == "CLOSED")).alias("__all_done"),
+    newest_number = F.struct(
+        epoch_if_null(F.col("header_creation_date")).alias("t"), F.col("order_number").alias("o")
+    )
+    return facts_with_program.groupBy(*KEY, "program").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bool_and(F.when(status.isNotNull(), fold_upper(status) == "CLOSED")).alias("all_done"),
         F.max("header_creation_date").alias("event_time"),
-        F.max(F.when(status.isNotNull(), newest)).alias("__latest_status"),
-        F.max(F.when(F.col("order_number").isNotNull(), newest)).alias("__latest_number"),
+        F.max(F.when(status.isNotNull(), newest_status)).alias("latest_status"),
+        F.max(F.when(F.col("order_number").isNotNull(), newest_number)).alias("latest_number"),
     )
 
 
-def latest_sales_order(src: Sources, facts: DataFrame | None = None, programs: DataFrame | None = None) -> DataFrame:
-    """Newest non-empty header status and order number of each sales-order step.
+def _merge_partials(partials: DataFrame, extra: list[str]) -> DataFrame:
+    """Merge per-program partials into per-order values (program NULL)."""
+    return partials.groupBy(*KEY).agg(
+        F.sum("n").alias("n"),
+        F.bool_and("all_done").alias("all_done"),
+        F.max("event_time").alias("event_time"),
+        *[F.max(c).alias(c) for c in extra],
+    ).withColumn("program", F.lit(None).cast("string"))
 
-    Facts are ordered newest first by header creation (NULL as 1970-01-01),
-    then larger order number, then larger status; each value is picked on its
-    own among facts that have it.
-    """
-    facts = C.sales_order_facts(src) if facts is None else facts
-    programs = C.order_programs(src) if programs is None else programs
-    assigned = assign_to_owners(C.attribute_programs(facts), programs, "program")
-    agg = sales_order_aggregate(assigned)
-    return agg.select(
+
+def sales_values(facts_with_program: DataFrame) -> DataFrame:
+    """Sales-order step values: per order (program NULL) and per attribute program."""
+    partials = sales_partials(facts_with_program)
+    per_order = _merge_partials(partials, ["latest_status", "latest_number"])
+    per_program = partials.filter(F.col("program").isNotNull())
+    rows = per_order.unionByName(per_program)
+    n = F.col("n").cast("long")
+    return rows.select(
         *KEY,
-        F.col("owner").alias("program"),
-        F.col("__latest_status")["s"].alias("flow_status_code"),
-        F.col("__latest_number")["o"].cast("string").alias("order_number"),
+        F.lit(C.STEP_SALES_ORDER).alias("step_key"),
+        "program",
+        _closed_status(n, F.col("all_done")).alias("status"),
+        "event_time",
+        n.alias("line_count"),
+        F.lit(None).cast("string").alias("error_code"),
+        F.col("latest_status")["s"].alias("flow_status_code"),
+        F.col("latest_number")["o"].cast("string").alias("order_number"),
+        F.lit(None).cast("string").alias("invoice_number"),
     )
 
 
-def invoice_rows_by_owner(
-    src: Sources,
-    inv_facts: DataFrame | None = None,
-    branch_inv: DataFrame | None = None,
-    programs: DataFrame | None = None,
-) -> DataFrame:
-    """Invoice facts per step owner: all of an unsplit order's, and each branch's own."""
-    programs = C.order_programs(src) if programs is None else programs
-    facts = C.sales_order_facts(src)
-    inv_facts = C.invoice_facts(src, facts) if inv_facts is None else inv_facts
-    if branch_inv is None:
-        branch_inv = C.branch_invoices(src, facts, inv_facts, C.split_programs(programs))
-    unsplit = assign_to_owners(inv_facts, programs, None)
-    split = branch_inv.withColumnRenamed("program", "owner")
-    return unsplit.unionByName(split)
-
-
-def invoice_aggregate(rows: DataFrame) -> DataFrame:
+def invoice_partial_aggs(rows: DataFrame, group: list[str]) -> DataFrame:
     flag = F.col("complete_flag")
-    newest = F.struct(
+    t = epoch_if_null(F.col("invoice_creation_date")).alias("t")
+    newest_flag = F.struct(t, F.col("customer_trx_id").alias("i"), flag.alias("f"))
+    newest_number = F.struct(
         epoch_if_null(F.col("invoice_creation_date")).alias("t"),
         F.col("customer_trx_id").alias("i"),
-        flag.alias("f"),
-        F.col("trx_number").alias("n"),
+        F.col("trx_number").alias("x"),
     )
-    return rows.groupBy(*KEY, "owner").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.bool_and(F.when(flag.isNotNull(), fold_upper(flag) == "Y")).alias("__all_done"),
+    return rows.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bool_and(F.when(flag.isNotNull(), fold_upper(flag) == "Y")).alias("all_done"),
         F.max("invoice_creation_date").alias("event_time"),
-        F.max(F.when(flag.isNotNull(), newest)).alias("__latest_flag"),
-        F.max(F.when(F.col("trx_number").isNotNull(), newest)).alias("__latest_number"),
-    )
-
-
-def invoice_status(src: Sources, rows: DataFrame | None = None, programs: DataFrame | None = None) -> DataFrame:
-    """Invoice step of each order or branch: Completed when all non-empty completion
-    flags are Y (ignoring case), Not Reached without invoices, else In Progress."""
-    programs = C.order_programs(src) if programs is None else programs
-    rows = invoice_rows_by_owner(src, programs=programs) if rows is None else rows
-    agg = invoice_aggregate(rows)
-    owners = step_owners(programs).withColumnRenamed("program", "owner")
-    joined = _left_owner_join(owners, agg)
-    n = F.coalesce(F.col("line_count"), F.lit(0)).cast("long")
-    return joined.select(
-        *KEY,
-        F.col("owner").alias("program"),
-        _closed_status(n).alias("status"),
-        "event_time",
-        n.alias("line_count"),
+        F.max(F.when(flag.isNotNull(), newest_flag)).alias("latest_flag"),
+        F.max(F.when(F.col("trx_number").isNotNull(), newest_number)).alias("latest_number"),
     )
 
 
-def latest_invoice(src: Sources, rows: DataFrame | None = None, programs: DataFrame | None = None) -> DataFrame:
-    """Completion label (COMPLETE / INCOMPLETE) and invoice number of the newest invoice rows."""
-    rows = invoice_rows_by_owner(src, programs=programs) if rows is None else rows
-    agg = invoice_aggregate(rows)
-    return agg.select(*KEY, F.col("owner").alias("program"), *latest_invoice_values())
+def invoice_branch_rows(inv_facts: DataFrame, facts_with_program: DataFrame) -> DataFrame:
+    """Invoice facts assigned to every program whose sales orders carry their order number."""
+    numbers = facts_with_program.filter(F.col("program").isNotNull() & F.col("order_number").isNotNull()).select(
+        *KEY, "program", F.col("order_number").cast("string").alias("__order_text")
+    ).distinct()
+    joined = keyed_join(inv_facts, numbers, {**{k: k for k in KEY}, "interface_header_attribute1": "__order_text"})
+    return joined.select(*[F.col(c) for c in inv_facts.columns], F.col("program"))
 
 
-def latest_invoice_values() -> list[Column]:
-    flag = F.col("__latest_flag")["f"]
+def invoice_values(inv_facts: DataFrame, facts_with_program: DataFrame) -> DataFrame:
+    """Invoice step values: per order (all its invoices) and per program branch."""
+    per_order = invoice_partial_aggs(inv_facts, KEY).withColumn("program", F.lit(None).cast("string"))
+    per_program = invoice_partial_aggs(invoice_branch_rows(inv_facts, facts_with_program), [*KEY, "program"])
+    rows = per_order.unionByName(per_program)
+    n = F.col("n").cast("long")
+    flag = F.col("latest_flag")["f"]
     label = F.when(flag.isNull(), F.lit(None).cast("string")).when(
         fold_upper(flag) == "Y", F.lit("COMPLETE")
     ).otherwise(F.lit("INCOMPLETE"))
-    return [label.alias("status_label"), F.col("__latest_number")["n"].alias("invoice_number")]
+    return rows.select(
+        *KEY,
+        F.lit(C.STEP_INVOICE).alias("step_key"),
+        "program",
+        _closed_status(n, F.col("all_done")).alias("status"),
+        "event_time",
+        n.alias("line_count"),
+        F.lit(None).cast("string").alias("error_code"),
+        label.alias("flow_status_code"),
+        F.lit(None).cast("string").alias("order_number"),
+        F.col("latest_number")["x"].alias("invoice_number"),
+    )
 
 
 def delivery_checkpoint(src: Sources, correlated: DataFrame | None = None) -> DataFrame:
@@ -308,3 +295,23 @@ def delivery_checkpoint(src: Sources, correlated: DataFrame | None = None) -> Da
         F.when(F.col("reached"), F.lit(COMPLETED)).otherwise(F.lit(NOT_REACHED)).alias("status"),
         "event_time",
     )
+
+
+def branch_invoices(src: Sources, grain: DataFrame | None = None) -> DataFrame:
+    """Invoice facts of split orders, assigned to every branch whose sales orders carry
+    the invoice's order number (one number under two programs lands in both)."""
+    grain = interface_grain(src) if grain is None else grain
+    branches = C.split_programs(programs_from_grain(grain)).select(*KEY, "program")
+    facts = C.attribute_programs(C.sales_order_facts(src))
+    rows = invoice_branch_rows(C.invoice_facts(src, C.sales_order_facts(src)), facts)
+    kept = rows.join(branches, [*KEY, "program"], "left_semi")
+    return kept.select(
+        *KEY,
+        "program",
+        "invoice_creation_date",
+        "line_creation_date",
+        "customer_trx_id",
+        "trx_number",
+        "complete_flag",
+        "interface_header_attribute1",
+    )
