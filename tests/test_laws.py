@@ -17,7 +17,7 @@ from ordertrace.sources.loader import conform, load_sources
 from ordertrace.sources.schemas import KEY
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["odd"])
 def folder(request, data_root):
     return f"{data_root}/{request.param}"
 

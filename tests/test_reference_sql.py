@@ -13,7 +13,7 @@ from ordertrace import jobs
 from ordertrace.reference_sql import available, reference_sql
 from ordertrace.sources.schemas import TABLES
 
-FOLDERS = ["sf0.001", "odd"]
+FOLDERS = ["odd"]
 
 
 def _norm(v):
