@@ -332,6 +332,11 @@ def stalled_orders(
     )
 
 
+def order_status_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = sources(spark, source_dir)
+    return A.order_status_mismatch(O.order_summary(src), J.overall_status(J.order_journey(src)))
+
+
 def top_error_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.top_error_codes(sources(spark, source_dir))
 

@@ -289,3 +289,18 @@ def stalled_orders(
 
 def customer_names(src: Sources, orders: DataFrame) -> DataFrame:
     return lookup_join(orders, src.senders, "interchange_sender")
+
+
+def order_status_mismatch(summary: DataFrame, overall: DataFrame) -> DataFrame:
+    """Orders whose list status (intake and routing flags only) disagrees with their
+    overall journey status, with both shown in the journey's labels."""
+    status = F.col("status")
+    list_label = (
+        F.when(status == ERROR, F.lit("error"))
+        .when(status == IN_PROGRESS, F.lit("processing"))
+        .when(status == "Completed", F.lit("completed"))
+        .otherwise(F.lit("pending"))
+    )
+    listed = summary.select(*KEY, status.alias("list_status"), list_label.alias("__label"))
+    joined = listed.join(overall, KEY, "inner")
+    return joined.filter(F.col("__label") != F.col("overall_status")).select(*KEY, "list_status", "overall_status")

@@ -84,7 +84,8 @@ def max_sender(src: Sources) -> DataFrame:
 def with_customer_name(src: Sources, orders: DataFrame | None = None) -> DataFrame:
     """Customer name from each order's largest sender id, through the sender directory."""
     base = max_sender(src) if orders is None else orders
-    return lookup_join(base, src.senders.select("interchange_sender", "customer_name"), "interchange_sender")
+    named = lookup_join(base, src.senders.select("interchange_sender", "customer_name"), "interchange_sender")
+    return named.select(*base.columns, "customer_name")
 
 
 def _summary_aggregate(fw: DataFrame, with_flags: bool) -> DataFrame:
@@ -310,7 +311,8 @@ def select_orders(src: Sources, keys: DataFrame) -> DataFrame:
     multiplies rows).
     """
     wanted = clean_requested_keys(keys)
-    return src.filewheel.join(wanted, on=KEY, how="left_semi")
+    fw = src.filewheel
+    return fw.join(wanted, on=KEY, how="left_semi").select(*fw.columns)
 
 
 def clean_requested_keys(keys: DataFrame) -> DataFrame:

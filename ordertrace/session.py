@@ -8,7 +8,6 @@ temporary folder created, as in tests and on a laptop.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -108,7 +107,3 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         return None
     rows = spark.read.text(path, wholetext=True).collect()
     return rows[0][0] if rows else ""
-
-
-def env_master() -> str:
-    return os.environ.get("ORDERTRACE_MASTER", "local[*]")
