@@ -20,6 +20,7 @@ from ordertrace.operators import journey as J
 from ordertrace.operators import lines as L
 from ordertrace.operators import orders as O
 from ordertrace.operators import rollups as R
+from ordertrace.operators import risk as RK
 from ordertrace.operators import versions as V
 from ordertrace.operators.links import order_link_groups as _link_groups
 from ordertrace.plans import documents as D
@@ -337,6 +338,10 @@ def order_status_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.order_status_mismatch(O.order_summary(src), J.overall_status(J.order_journey(src)))
 
 
+def order_error_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RK.order_error_risk(sources(spark, source_dir))
+
+
 def top_error_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.top_error_codes(sources(spark, source_dir))
 
