@@ -39,8 +39,10 @@ def keyed_join(
     of tables derived from the same source stay unambiguous.  Left columns in
     ``null_safe`` match NULL to NULL.
     """
-    renames = {c: f"{prefix}{c}" for c in right.columns if c in left.columns}
-    r = right.select([F.col(c).alias(renames.get(c, c)) for c in right.columns])
+    left_cols = set(left.columns)
+    right_cols = right.columns
+    renames = {c: f"{prefix}{c}" for c in right_cols if c in left_cols}
+    r = right.toDF(*[renames.get(c, c) for c in right_cols]) if renames else right
     cond = None
     for lcol, rcol in on.items():
         rname = renames.get(rcol, rcol)

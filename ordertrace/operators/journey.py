@@ -86,27 +86,41 @@ class JourneyInputs:
         return cls(src, correlated, grain, programs, C.attribute_programs(facts), inv_facts)
 
 
-def _step(seq: Column, key: str, program: Column) -> Column:
-    return F.struct(seq.cast("long").alias("step_seq"), F.lit(key).alias("step_key"), program.alias("program"))
+def _sql_list(values: list[str]) -> str:
+    return "array(" + ", ".join(f"'{v}'" for v in values) + ")"
+
+
+# Step layout as index arithmetic on step_seq: s = step_seq, n = program count.
+# Unsplit: s indexes the six steps.  Split: 0 intake, 1 split marker, 2..n+1 the
+# routed step of program s-2, then four steps per program i at 2+n+4i .. 5+n+4i.
+_STEP_KEY_SQL = f"""
+CASE WHEN n < 2 THEN element_at({_sql_list(UNSPLIT_STEPS)}, CAST(s + 1 AS INT))
+     WHEN s = 0 THEN '{C.STEP_SSP}'
+     WHEN s = 1 THEN '{C.STEP_SPLIT}'
+     WHEN s < 2 + n THEN '{C.STEP_ROUTED}'
+     ELSE element_at({_sql_list(BRANCH_TAIL)}, CAST(pmod(s - 2 - n, 4) + 1 AS INT)) END"""
+_STEP_PROGRAM_SQL = """
+CASE WHEN n < 2 OR s < 2 THEN CAST(NULL AS STRING)
+     WHEN s < 2 + n THEN element_at(programs, CAST(s - 1 AS INT))
+     ELSE element_at(programs, CAST(div(s - 2 - n, 4) + 1 AS INT)) END"""
 
 
 def scaffold(programs: DataFrame) -> DataFrame:
-    """One row per (order, step_seq) with its step_key and program (NULL when unsplit)."""
-    none = F.lit(None).cast("string")
-    n = F.col("program_count")
-    unsplit = F.array(*[_step(F.lit(i), k, none) for i, k in enumerate(UNSPLIT_STEPS)])
-    head = F.array(_step(F.lit(0), C.STEP_SSP, none), _step(F.lit(1), C.STEP_SPLIT, none))
-    routed = F.transform("programs", lambda p, i: _step(F.lit(2) + i, C.STEP_ROUTED, p))
-    tails = F.flatten(
-        F.transform(
-            "programs",
-            lambda p, i: F.array(
-                *[_step(F.lit(2 + j) + n + F.lit(4) * i, k, p) for j, k in enumerate(BRANCH_TAIL)]
-            ),
-        )
+    """One row per (order, step_seq) with its step_key and program (NULL when unsplit).
+
+    The per-order row count is 6, or 2 + 5N for N >= 2 programs.
+    """
+    counted = programs.select(*KEY, "programs", "program_count", F.col("program_count").alias("n"))
+    last = F.when(F.col("n") < 2, F.lit(5)).otherwise(F.lit(1) + F.lit(5) * F.col("n"))
+    seqs = counted.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))).alias("s"))
+    return seqs.selectExpr(
+        *KEY,
+        "programs",
+        "program_count",
+        "s AS step_seq",
+        f"{_STEP_KEY_SQL} AS step_key",
+        f"{_STEP_PROGRAM_SQL} AS program",
     )
-    steps = F.when(n < 2, unsplit).otherwise(F.concat(head, routed, tails))
-    return programs.select(*KEY, "programs", "program_count", F.inline(steps))
 
 
 def step_values(parts: JourneyInputs) -> DataFrame:
@@ -132,17 +146,21 @@ def step_values(parts: JourneyInputs) -> DataFrame:
     return interface.unionByName(sales).unionByName(invoices)
 
 
+def _step_name_sql(step_key: str, program: str, program_count: str) -> tuple[str, str]:
+    names = " ".join(f"WHEN '{k}' THEN '{t}'" for k, (t, _) in STEP_TEXT.items())
+    texts = " ".join(f"WHEN '{k}' THEN '{d}'" for k, (_, d) in STEP_TEXT.items())
+    name = (
+        f"CASE WHEN {step_key} = '{C.STEP_SPLIT}' THEN concat('Order split (', {program_count}, ' branches)') "
+        f"WHEN {program} IS NOT NULL THEN concat(CASE {step_key} {names} END, ' (', {program}, ')') "
+        f"ELSE CASE {step_key} {names} END END"
+    )
+    return name, f"CASE {step_key} {texts} END"
+
+
 def _step_name(step_key: Column, program: Column, program_count: Column) -> tuple[Column, Column]:
-    name = None
-    desc = None
-    for key, (title, text) in STEP_TEXT.items():
-        name = (F.when(step_key == key, F.lit(title))) if name is None else name.when(step_key == key, F.lit(title))
-        desc = (F.when(step_key == key, F.lit(text))) if desc is None else desc.when(step_key == key, F.lit(text))
-    split_title = F.concat(F.lit("Order split ("), program_count.cast("string"), F.lit(" branches)"))
-    name = F.when(step_key == C.STEP_SPLIT, split_title).when(
-        program.isNotNull(), F.concat(name, F.lit(" ("), program, F.lit(")"))
-    ).otherwise(name)
-    return name, desc
+    """Display name and description of a step (columns named step_key, program, program_count)."""
+    name, desc = _step_name_sql("step_key", "program", "program_count")
+    return F.expr(name), F.expr(desc)
 
 
 def order_journey(src: Sources, parts: JourneyInputs | None = None) -> DataFrame:

@@ -27,9 +27,19 @@ def conform_column(name: str, dtype: T.DataType) -> Column:
     return c.alias(name)
 
 
+def conform_sql(name: str, dtype: T.DataType) -> str:
+    """The same rule as :func:`conform_column`, as a SQL expression."""
+    q = f"`{name}`"
+    if isinstance(dtype, T.StringType):
+        return f"nullif({q}, '') AS {q}"
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return f"nanvl({q}, CAST(NULL AS {dtype.simpleString()})) AS {q}"
+    return q
+
+
 def conform(df: DataFrame) -> DataFrame:
     """Blank strings and NaN doubles to NULL; all else unchanged, row for row."""
-    return df.select([conform_column(f.name, f.dataType) for f in df.schema.fields])
+    return df.selectExpr(*[conform_sql(f.name, f.dataType) for f in df.schema.fields])
 
 
 @dataclass(frozen=True)
