@@ -83,12 +83,13 @@ def test_with_position_is_consecutive_and_ordered(spark):
     assert ordered == sorted(values, key=lambda t: (-t[0], t[1]))
 
 
-def test_rank_within_equals_row_number(spark):
+@pytest.mark.parametrize("hot_rows", [10**9, 100, 0])
+def test_rank_within_equals_row_number(spark, hot_rows):
     rnd = random.Random(11)
     # One group is made far larger than the rest, as a hot key would be.
     rows = [("hot" if rnd.random() < 0.4 else rnd.choice(["a", "b", None]), rnd.randint(0, 9), i) for i in range(4000)]
     df = spark.createDataFrame(rows, "g string, x int, id int").repartition(5)
-    ranked = rank_within(df, ["g"], [F.col("x").asc(), F.col("id").asc()], "r")
+    ranked = rank_within(df, ["g"], [F.col("x").asc(), F.col("id").asc()], "r", hot_rows=hot_rows)
     expected = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("x", "id")))
 
     def as_set(d):
