@@ -24,10 +24,15 @@ def _read(name: str) -> str:
     return _folder().joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def compose(body: str) -> str:
+    """A full DuckDB statement: the shared table expressions, then ``body``."""
+    body = body.strip().rstrip(";")
+    return f"WITH {_read(SHARED).strip()},\n__query AS (\n{body}\n)\nSELECT * FROM __query"
+
+
 def reference_sql(name: str) -> str:
     """The full DuckDB statement of one query."""
-    body = _read(name).strip().rstrip(";")
-    return f"WITH {_read(SHARED).strip()},\n__query AS (\n{body}\n)\nSELECT * FROM __query"
+    return compose(_read(name))
 
 
 def available() -> list[str]:
