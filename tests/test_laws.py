@@ -167,3 +167,11 @@ def test_approximate_queries_stay_within_their_bounds(spark, folder):
         assert abs(approx[r["day"]] - r["count"]) <= 0.05 * r["count"]
     pct = {r["step_key"]: r for r in jobs.stage_latency_percentiles(spark, folder).collect()}
     assert all(r["p50"] <= r["p90"] <= r["p99"] for r in pct.values())
+
+
+def test_partitioning_does_not_change_the_journey(spark, folder):
+    src = load_sources(spark, folder)
+    shuffled = src.map(lambda name, df: df.repartition(11).sortWithinPartitions(F.rand(seed=3)))
+    a = J.order_journey(src)
+    b = J.order_journey(shuffled)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
