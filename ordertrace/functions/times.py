@@ -16,7 +16,7 @@ def iso_millis(ts: Column) -> Column:
 
 
 def epoch_if_null(ts: Column) -> Column:
-    return F.coalesce(ts, F.lit(EPOCH).cast("timestamp_ntz"))
+    return F.coalesce(ts, ts_literal(EPOCH))
 
 
 def hours_between(later: Column, earlier: Column) -> Column:
@@ -26,6 +26,7 @@ def hours_between(later: Column, earlier: Column) -> Column:
 
 
 def ts_literal(value: dt.datetime | str) -> Column:
+    """A TIMESTAMP_NTZ literal, built from ISO text so no time zone is applied."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

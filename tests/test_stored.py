@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrace.functions.flags import is_error_flag
+from ordertrace.functions.times import ts_literal
 from ordertrace.operators import journey as J
 from ordertrace.operators import orders as O
 from ordertrace.operators import versions as V
@@ -34,7 +35,7 @@ def as_of_fraction(src: Sources, fraction: float) -> dt.datetime:
 
 
 def older(src: Sources, cutoff: dt.datetime) -> Sources:
-    lit = F.lit(cutoff).cast("timestamp_ntz")
+    lit = ts_literal(cutoff)
     out = {}
     for name in TABLES:
         df = src.table(name)
@@ -62,9 +63,9 @@ def test_filewheel_merge_is_independent_of_portions(spark, folder, tmp_path):
     lud = F.col("last_update_date")
     cut1, cut2 = as_of_fraction(load_sources(spark, folder), 0.3), as_of_fraction(load_sources(spark, folder), 0.8)
     path = str(tmp_path / "copy")
-    TB.filewheel_copy_init(fw.filter(lud.isNull() | (lud <= F.lit(cut1))), path)
-    TB.filewheel_change_merge(fw.filter((lud > F.lit(cut1)) & (lud <= F.lit(cut2))), path)
-    late = fw.filter(lud > F.lit(cut2))
+    TB.filewheel_copy_init(fw.filter(lud.isNull() | (lud <= ts_literal(cut1))), path)
+    TB.filewheel_change_merge(fw.filter((lud > ts_literal(cut1)) & (lud <= ts_literal(cut2))), path)
+    late = fw.filter(lud > ts_literal(cut2))
     TB.filewheel_change_merge(late, path)
     result = TB.filewheel_change_merge(late, path)
     assert same_rows(result, expected)
