@@ -47,54 +47,66 @@ def data_as_of(src: Sources) -> dt.datetime:
 
 
 def order_summary(spark: SparkSession, source_dir: str, q: str | None = None) -> DataFrame:
+    """Per order (NULL key parts included): dates, intake line count, list status, sorted flag list, maxima, customer."""
     return O.order_summary(sources(spark, source_dir), q)
 
 
 def order_count(spark: SparkSession, source_dir: str, q: str | None = None) -> DataFrame:
+    """Number of distinct orders, optionally only those matching a search text."""
     return O.order_count(sources(spark, source_dir), q)
 
 
 def order_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order with a complete key: dates, all-row count, consignee fields, mark, invoice type, customer."""
     return O.order_details(sources(spark, source_dir))
 
 
 def search_orders(spark: SparkSession, source_dir: str, q: str | None = DEFAULT_SEARCH) -> DataFrame:
+    """Orders whose reference or file name contains the search text, newest update first, with positions."""
     return O.search_orders(sources(spark, source_dir), q)
 
 
 def match_text(spark: SparkSession, source_dir: str, q: str = DEFAULT_SEARCH) -> DataFrame:
+    """Distinct orders whose reference or file name contains the search text (LIKE rules, any case)."""
     return O.match_text(sources(spark, source_dir), q)
 
 
 def order_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's non-NULL process flags, sorted and comma-joined."""
     return O.order_flags(sources(spark, source_dir))
 
 
 def flag_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's worst flag rank and list status."""
     return O.flag_status(sources(spark, source_dir))
 
 
 def with_customer_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's largest sender id and its name in the sender directory."""
     return O.with_customer_name(sources(spark, source_dir))
 
 
 def order_list_page(spark: SparkSession, source_dir: str, limit: int | None = 50, offset: int | None = 0) -> DataFrame:
+    """One page of the order list, newest update first, with positions."""
     return O.order_list_page(sources(spark, source_dir), limit, offset)
 
 
 def order_search_page(
     spark: SparkSession, source_dir: str, q: str | None = DEFAULT_SEARCH, limit: int | None = 50, offset: int | None = 0
 ) -> DataFrame:
+    """One page of the orders matching a search text, with positions."""
     return O.order_search_page(sources(spark, source_dir), q, limit, offset)
 
 
 def order_paging_stats(
     spark: SparkSession, source_dir: str, limit: int | None = 50, offset: int | None = 0, q: str | None = None
 ) -> DataFrame:
+    """The paging record of a list page: limit, offset, returned, total, page, page count."""
     return O.order_paging_stats(sources(spark, source_dir), limit, offset, q)
 
 
 def order_list_view(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Order summaries in the list screen's report shape, with display status and fallbacks."""
     src = sources(spark, source_dir)
     return O.order_list_view(src, as_of or data_as_of(src))
 
@@ -107,16 +119,19 @@ def resort_page(
     field: str = "creation_date",
     direction: str = "desc",
 ) -> DataFrame:
+    """One fetched list page re-sorted by creation date or customer name, stably."""
     return O.resort_page(sources(spark, source_dir), limit, offset, field, direction)
 
 
 def resort_page_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One fetched list page re-sorted by customer name, ascending."""
     return resort_page(spark, source_dir, field="customer", direction="asc")
 
 
 def export_order_list(
     spark: SparkSession, source_dir: str, page_size: int | None = 50, q: str | None = None, out_path: str | None = None
 ) -> DataFrame:
+    """The whole order list written as JSON pages with paging records."""
     out = out_path or work_folder(spark, "order-list-export")
     return D.export_order_list(sources(spark, source_dir), out, page_size, q)
 
@@ -125,18 +140,22 @@ def export_order_list(
 
 
 def conform_filewheel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Intake and routing rows with declared types, blanks and NaN as NULL."""
     return sources(spark, source_dir).filewheel
 
 
 def conform_internal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validation and hand-off rows with declared types, blanks and NaN as NULL."""
     return sources(spark, source_dir).internal
 
 
 def conform_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales-order headers with declared types, blanks as NULL."""
     return sources(spark, source_dir).order_headers
 
 
 def conform_invoice_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice headers with declared types, blanks as NULL."""
     return sources(spark, source_dir).invoice_headers
 
 
@@ -150,42 +169,52 @@ def source_extract(spark: SparkSession, source_dir: str, out_path: str | None =
 
 
 def correlate_internal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Internal rows with the orders they belong to, through their routed filewheel line."""
     return C.correlate_internal(sources(spark, source_dir))
 
 
 def filewheel_stages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Filewheel rows tagged as intake (SSP) or routed steps."""
     return C.filewheel_stages(sources(spark, source_dir))
 
 
 def internal_stages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlated internal rows tagged as validation or hand-off steps."""
     return C.internal_stages(sources(spark, source_dir))
 
 
 def order_programs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's program branches and whether it splits."""
     return R.order_programs(sources(spark, source_dir))
 
 
 def link_sales_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales-order headers each order handed off to."""
     return C.link_sales_orders(sources(spark, source_dir))
 
 
 def sales_order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct sales-order facts per order that drive its sales-order step."""
     return C.sales_order_facts(sources(spark, source_dir))
 
 
 def sales_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct sales-order lines reached by each order."""
     return C.sales_order_lines(sources(spark, source_dir))
 
 
 def attribute_programs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales-order facts with the program named in their free-text attribute."""
     return C.attribute_programs(C.sales_order_facts(sources(spark, source_dir)))
 
 
 def invoice_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct invoice facts per order, linked by its sales-order numbers."""
     return C.invoice_facts(sources(spark, source_dir))
 
 
 def branch_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice facts of split orders assigned to their program branches."""
     return R.branch_invoices(sources(spark, source_dir))
 
 
@@ -193,30 +222,37 @@ def branch_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order and interface step: status, latest time, row count, first error code."""
     return R.stage_rollup(sources(spark, source_dir))
 
 
 def branch_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per split order, program and interface step: status, latest time, row count."""
     return J.branch_rollup(sources(spark, source_dir))
 
 
 def sales_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales-order step of each order or branch: status, time, count."""
     return J.sales_order_status(sources(spark, source_dir))
 
 
 def latest_sales_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest header status and order number of each sales-order step."""
     return J.latest_sales_order(sources(spark, source_dir))
 
 
 def invoice_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice step of each order or branch: status, time, count."""
     return J.invoice_status(sources(spark, source_dir))
 
 
 def latest_invoice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completion label and invoice number of each invoice step."""
     return J.latest_invoice(sources(spark, source_dir))
 
 
 def delivery_checkpoint(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each order reached intake, with the latest intake or hand-off time."""
     return R.delivery_checkpoint(sources(spark, source_dir))
 
 
@@ -224,28 +260,34 @@ def delivery_checkpoint(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_journey(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order's step-by-step journey (6 steps, or 2 + 5N when split)."""
     return J.order_journey(sources(spark, source_dir))
 
 
 def overall_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One overall status per order from all its journey steps."""
     return J.overall_status(order_journey(spark, source_dir))
 
 
 def label_steps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Display label of every journey step."""
     return J.label_steps(order_journey(spark, source_dir))
 
 
 def step_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Display metrics of every journey step."""
     return J.step_metrics(order_journey(spark, source_dir))
 
 
 def order_branches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Steps of each split order grouped by program branch."""
     src = sources(spark, source_dir)
     parts = J.JourneyInputs.build(src)
     return J.order_branches(J.order_journey(src, parts), parts.branches)
 
 
 def order_dates(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Each order's displayed order date and creation date, with fallbacks."""
     src = sources(spark, source_dir)
     parts = J.JourneyInputs.build(src)
     lines = L.unified_lines(src, parts.correlated)
@@ -253,6 +295,7 @@ def order_dates(spark: SparkSession, source_dir: str, as_of: dt.datetime | None
 
 
 def journey_table_build(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Every order's journey written as a stored table, replacing it."""
     return TB.journey_table_build(sources(spark, source_dir), path or work_folder(spark, "journey-table"))
 
 
@@ -260,10 +303,12 @@ def journey_table_build(spark: SparkSession, source_dir: str, path: str | None =
 
 
 def unified_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All diagnostic lines of every order in one shape, numbered per order."""
     return L.unified_lines(sources(spark, source_dir))
 
 
 def flag_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales-order lines with an interface-style process flag."""
     return L.flag_sales_lines(C.sales_order_lines(sources(spark, source_dir)))
 
 
@@ -274,10 +319,12 @@ def _journey_and_lines(spark: SparkSession, source_dir: str) -> tuple[DataFrame,
 
 
 def step_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Diagnostic lines attached to the journey steps they explain."""
     return L.step_lines(*_journey_and_lines(spark, source_dir))
 
 
 def line_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attached lines rendered for display: item, quantity, status, error message."""
     return L.line_diagnostics(*_journey_and_lines(spark, source_dir))
 
 
@@ -290,6 +337,7 @@ def filtered_lines(
     from_time: dt.datetime | None = None,
     to_time: dt.datetime | None = None,
 ) -> DataFrame:
+    """Diagnostic lines passing the given filters (errors only by default)."""
     lines = L.unified_lines(sources(spark, source_dir))
     return L.filtered_lines(lines, errors_only, program, direction, from_time, to_time)
 
@@ -298,6 +346,7 @@ def filtered_lines(
 
 
 def order_detail_export(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
+    """One nested JSON document per order written as JSON lines."""
     return D.order_detail_export(sources(spark, source_dir), out_path or work_folder(spark, "order-documents"))
 
 
@@ -305,26 +354,31 @@ def order_detail_export(spark: SparkSession, source_dir: str, out_path: str | No
 
 
 def program_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per program: orders routed, validated, handed off, sales-ordered, invoiced, errored."""
     src = sources(spark, source_dir)
     parts = J.JourneyInputs.build(src)
     return A.program_funnel(J.order_journey(src, parts), parts.programs)
 
 
 def journey_dashboard_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and lines per journey step, program and status."""
     return A.journey_dashboard_counts(order_journey(spark, source_dir))
 
 
 def stage_latency_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate hours from intake to each completed step: n, p50, p90, p99."""
     return A.stage_latency_percentiles(order_journey(spark, source_dir))
 
 
 def stage_transition_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours between consecutive timed steps of each order."""
     return A.stage_transition_times(order_journey(spark, source_dir))
 
 
 def stalled_orders(
     spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None, max_age_hours: float = DEFAULT_STALL_HOURS
 ) -> DataFrame:
+    """Orders still processing whose latest step event is older than a given age."""
     src = sources(spark, source_dir)
     journey = J.order_journey(src)
     return A.stalled_orders(
@@ -333,68 +387,84 @@ def stalled_orders(
 
 
 def order_status_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose list status disagrees with their overall journey status."""
     src = sources(spark, source_dir)
     return A.order_status_mismatch(O.order_summary(src), J.overall_status(J.order_journey(src)))
 
 
 def order_error_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error risk of every open order, from a model trained on finished orders."""
     return RK.order_error_risk(sources(spark, source_dir))
 
 
 def top_error_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most frequent error code of each order step."""
     return A.top_error_codes(sources(spark, source_dir))
 
 
 def approx_top_error_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten most frequent error codes per interface step."""
     return A.approx_top_error_codes(sources(spark, source_dir))
 
 
 def error_code_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error-flagged interface rows per day, step and error code."""
     return A.error_code_trend(sources(spark, source_dir))
 
 
 def approx_daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct orders with intake or routing activity per day."""
     return A.approx_daily_orders(sources(spark, source_dir))
 
 
 def daily_order_intake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per creation day and customer, with intake lines and error counts."""
     return A.daily_order_intake(O.order_summary(sources(spark, source_dir)))
 
 
 def sender_directory_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sender ids the directory cannot name, with their rows and orders."""
     return A.sender_directory_gaps(sources(spark, source_dir))
 
 
 def reference_file_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reference: how many files carry it, which, and its rows."""
     return A.reference_file_correlation(sources(spark, source_dir))
 
 
 def orphan_internal_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Internal rows that belong to no order, with the reason."""
     return A.orphan_internal_rows(sources(spark, source_dir))
 
 
 def unlinked_sales_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales-order headers no interface order hands off to."""
     return A.unlinked_sales_orders(sources(spark, source_dir))
 
 
 def uninvoiced_sales_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Linked closed sales orders with no invoice referencing their number."""
     return A.uninvoiced_sales_orders(sources(spark, source_dir))
 
 
 def duplicate_interface_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Filewheel row ids occurring more than once: copies and versions."""
     return V.duplicate_interface_rows(sources(spark, source_dir).filewheel)
 
 
 def latest_interface_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest version of every filewheel row id."""
     return V.latest_interface_versions(sources(spark, source_dir).filewheel)
 
 
 def order_link_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of orders tied together through shared sales orders or invoices."""
     src = sources(spark, source_dir)
     facts = C.sales_order_facts(src)
     return _link_groups(C.orders(src), C.link_sales_orders(src), C.invoice_facts(src, facts))
 
 
 def raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One table as stored, with its declared types."""
     return read_table(spark, source_dir, name)
 
