@@ -55,15 +55,21 @@ def error_code_counts(src: Sources) -> DataFrame:
     return rows.groupBy("step_key", "error_code").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def approx_top_error_codes(src: Sources, k: int = 10) -> DataFrame:
+def approx_top_error_codes(src: Sources, k: int = 10, salt_buckets: int = 64) -> DataFrame:
     """Ten most frequent error codes per interface step with their row counts.
 
-    Counts are exact (a grouped count is as cheap as a sketch here); the
-    ranking window runs over the distinct codes of one step, a small set.
+    Counts are exact (a grouped count is as cheap as a sketch here).  The
+    top-k is taken in two rounds so that no step's codes meet in one task:
+    first within hash buckets of the codes (every code lives in one bucket, so
+    the overall top-k is among the buckets' top-ks), then over at most
+    ``salt_buckets * k`` rows per step.
     """
-    counts = error_code_counts(src)
-    w = Window.partitionBy("step_key").orderBy(F.col("rows").desc(), F.col("error_code").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("long")).filter(F.col("rank") <= k)
+    counts = error_code_counts(src).withColumn("__salt", F.pmod(F.xxhash64("error_code"), F.lit(salt_buckets)))
+    order = [F.col("rows").desc(), F.col("error_code").asc()]
+    local = Window.partitionBy("step_key", "__salt").orderBy(*order)
+    candidates = counts.withColumn("__r", F.row_number().over(local)).filter(F.col("__r") <= k)
+    w = Window.partitionBy("step_key").orderBy(*order)
+    ranked = candidates.withColumn("rank", F.row_number().over(w).cast("long")).filter(F.col("rank") <= k)
     return ranked.select("step_key", "error_code", "rank", F.col("rows").cast("double").alias("approx_rows"))
 
 

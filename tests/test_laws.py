@@ -175,3 +175,18 @@ def test_partitioning_does_not_change_the_journey(spark, folder):
     a = J.order_journey(src)
     b = J.order_journey(shuffled)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_salted_top_codes_equal_the_plain_ranking(spark, folder):
+    from pyspark.sql import Window
+
+    from ordertrace.operators import analytics as A
+
+    src = load_sources(spark, folder)
+    counts = A.error_code_counts(src)
+    w = Window.partitionBy("step_key").orderBy(F.col("rows").desc(), F.col("error_code").asc())
+    plain = counts.withColumn("rank", F.row_number().over(w).cast("long")).filter("rank <= 10")
+    expected = {tuple(r) for r in plain.select("step_key", "error_code", "rank", F.col("rows").cast("double")).collect()}
+    for buckets in (1, 3, 64):
+        got = {tuple(r) for r in A.approx_top_error_codes(src, salt_buckets=buckets).collect()}
+        assert got == expected
