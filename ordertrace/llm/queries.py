@@ -5,11 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrace.llm import packing, token_files
-from ordertrace.llm.common import read_table
+from ordertrace.llm import language, packing, token_files, toxicity
+from ordertrace.llm.common import fold_of, read_table
 from ordertrace.llm.tokens import default_tokenizer
 
 
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    return language.identify_language(read_table(spark, folder, "documents"), fold_of(5) != 0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from the labels of four fifths of them."""
+    docs = read_table(spark, folder, "documents")
+    machine = toxicity.learn_toxicity(docs, read_table(spark, folder, "labels"), fold_of(5) != 0)
+    scored = toxicity.score_toxicity(docs, machine)
+    return scored.select("doc_id", F.coalesce(fold_of(5) == 0, F.lit(True)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's pieces stand in training sequences of 1024 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), default_tokenizer())
