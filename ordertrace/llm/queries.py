@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrace.llm import language, packing, token_files, toxicity
+from ordertrace.llm import language, licenses, packing, quality, token_files, toxicity
 from ordertrace.llm.common import fold_of, read_table
 from ordertrace.llm.tokens import default_tokenizer
 
@@ -23,6 +23,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", F.coalesce(fold_of(5) == 0, F.lit(True)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices that documents carry."""
+    return licenses.find_notices(read_table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether it is worth keeping."""
+    judged = quality.judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), fold_of(5) != 0)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's pieces stand in training sequences of 1024 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), default_tokenizer())
