@@ -5,11 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrace.llm import language, licenses, packing, quality, token_files, toxicity
+from ordertrace.llm import decontaminate, language, licenses, near_duplicates, packing, quality, surrogates, token_files, toxicity
 from ordertrace.llm.common import fold_of, read_table
 from ordertrace.llm.tokens import default_tokenizer
 
 
+#: For trials; a real corpus needs a key of its own that stays secret.
+TRIAL_KEY = "surrogates for trials"
+
+
+def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    return surrogates.replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), TRIAL_KEY)
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.similar_components(read_table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Where passages of the benchmark stand in documents."""
+    return decontaminate.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
     return language.identify_language(read_table(spark, folder, "documents"), fold_of(5) != 0)

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +64,7 @@ def _encoded(bounds: list[int], tokenizer: str, end_id: int):
         encoder, end, edges = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes(), np.array(bounds, np.int64)
         for batch in slices(batches, "text"):
             ids = [encoder.encode(t) + end for t in batch.column("text").to_pylist()]
-            doc_ids = pa.compute.fill_null(batch.column("doc_id"), np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
+            doc_ids = pc.fill_null(batch.column("doc_id"), np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.searchsorted(edges, doc_ids, "right").astype(np.int32)), batch.column("doc_id"), pa.array([zlib.compress(narrow(x), 1) for x in ids], pa.binary())],
                 ["shard", "doc_id", "ids"],
