@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrace.llm import decontaminate, language, licenses, near_duplicates, packing, quality, surrogates, token_files, toxicity
+from ordertrace.llm import decontaminate, language, language_model, licenses, near_duplicates, packing, quality, surrogates, token_files, toxicity
 from ordertrace.llm.common import fold_of, read_table
 from ordertrace.llm.tokens import default_tokenizer
 
@@ -19,6 +19,11 @@ def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     return surrogates.replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), TRIAL_KEY)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is, by a model of six sevenths of them."""
+    return language_model.held_out_scores(read_table(spark, folder, "documents"), fold_of(7) != 2)
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicates.similar_components(read_table(spark, folder, "documents"))

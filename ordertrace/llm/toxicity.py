@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ordertrace.llm.common import slices, texts_of
 from ordertrace.llm.words import words_of
@@ -137,9 +138,11 @@ def _scored(machine: Machine, keep: list[str]):
     return run
 
 
-def score_toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
-    """doc_id and score, the probability that a text is toxic, for every row.
+def score_toxicity(docs: DataFrame, machine: Machine, *keep: str) -> DataFrame:
+    """doc_id, the named columns, and score: the probability that a text is toxic, for every row.
 
     Texts that are null or hold no known term get the share of toxic texts as the bias has it.
     """
-    return texts_of(docs).mapInArrow(_scored(machine, ["doc_id"]), "doc_id long, score double")
+    columns = [c for c in dict.fromkeys(("doc_id", *keep)) if c != "score"]
+    rows = docs.select(*dict.fromkeys((*columns, "text")))
+    return rows.mapInArrow(_scored(machine, columns), StructType([*rows.select(*columns).schema.fields, StructField("score", DoubleType())]))
