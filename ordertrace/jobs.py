@@ -331,13 +331,13 @@ def line_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
 def filtered_lines(
     spark: SparkSession,
     source_dir: str,
-    errors_only: bool | None = True,
+    errors_only: bool | None = None,
     program: str | None = None,
     direction: str | None = None,
     from_time: dt.datetime | None = None,
     to_time: dt.datetime | None = None,
 ) -> DataFrame:
-    """Diagnostic lines passing the given filters (errors only by default)."""
+    """Diagnostic lines passing the given filters; all lines without any."""
     lines = L.unified_lines(sources(spark, source_dir))
     return L.filtered_lines(lines, errors_only, program, direction, from_time, to_time)
 
@@ -448,13 +448,13 @@ def uninvoiced_sales_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_interface_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Filewheel row ids occurring more than once: copies and versions."""
-    return V.duplicate_interface_rows(sources(spark, source_dir).filewheel)
+    """Filewheel row ids occurring more than once: copies and versions, by the values as they are stored."""
+    return V.duplicate_interface_rows(load_sources(spark, source_dir, raw=True).filewheel)
 
 
 def latest_interface_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The latest version of every filewheel row id."""
-    return V.latest_interface_versions(sources(spark, source_dir).filewheel)
+    """The latest version of every filewheel row id, unchanged."""
+    return V.latest_interface_versions(load_sources(spark, source_dir, raw=True).filewheel)
 
 
 def order_link_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,52 +1,33 @@
 """Connected groups of orders tied together by shared sales orders or invoices.
 
-Orders and the documents they share form a bipartite graph.  Edges are never
-expanded to all pairs of a document's orders: each iteration computes every
-document's smallest label (a grouped minimum) and hands it back to its orders
-(another grouped minimum), until no label shrinks.  Labels are the
-(ref, file_name) struct, so the final label is the group's smallest order.
-Each iteration's labels are checkpointed to keep the lineage short.
+Orders and the documents they share form a graph with an edge for each order and
+document, so a document's orders are never expanded to pairs. Orders sort before
+documents, so the smallest node of a group is its smallest (ref, file_name).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertrace.operators.components import connected_components
 from ordertrace.session import checkpoint_root
 from ordertrace.sources.schemas import FILE, REF
 
-MAX_ITERATIONS = 200
+
+def _node(kind: int, first: Column, second: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), first.cast("string").alias("r"), second.cast("string").alias("f"))
 
 
 def order_link_groups(orders: DataFrame, linked_headers: DataFrame, invoice_facts: DataFrame) -> DataFrame:
     """One row per order: its group's smallest (ref, file_name) and the group size."""
     checkpoint_root(orders.sparkSession)
-    node = F.struct(F.col(REF).alias("r"), F.col(FILE).alias("f"))
-    members = (
-        linked_headers.select(node.alias("node"), F.concat(F.lit("H"), F.col("header_id").cast("string")).alias("doc"))
-        .unionByName(
-            invoice_facts.select(
-                node.alias("node"), F.concat(F.lit("T"), F.col("customer_trx_id").cast("string")).alias("doc")
-            )
-        )
-        .distinct()
-    ).checkpoint(eager=True)
-    labels = orders.select(node.alias("node")).distinct().select("node", F.col("node").alias("label"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(MAX_ITERATIONS):
-        doc_label = members.join(labels, "node").groupBy("doc").agg(F.min("label").alias("doc_label"))
-        offer = members.join(doc_label, "doc").groupBy("node").agg(F.min("doc_label").alias("offer"))
-        improved = offer.join(labels, "node").filter(F.col("offer") < F.col("label"))
-        if improved.limit(1).count() == 0:
-            break
-        labels = (
-            labels.join(offer, "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-            .checkpoint(eager=True)
-        )
-    else:
-        raise RuntimeError("order groups did not converge")
+    order = _node(0, F.col(REF), F.col(FILE))
+    edges = linked_headers.select(order.alias("a"), _node(1, F.col("header_id"), F.lit(None)).alias("b")).unionAll(
+        invoice_facts.select(order.alias("a"), _node(2, F.col("customer_trx_id"), F.lit(None)).alias("b"))
+    )
+    found = connected_components(edges, lambda df, _: df.checkpoint())
+    labels = orders.select(order.alias("node")).distinct().join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("group_size"))
     out = labels.join(sizes, "label")
     return out.select(
@@ -56,4 +37,3 @@ def order_link_groups(orders: DataFrame, linked_headers: DataFrame, invoice_fact
         F.col("label")["f"].alias("group_file"),
         "group_size",
     )
-

@@ -11,5 +11,5 @@ FROM (
              buyers_article_code DESC NULLS LAST, requested_quantity DESC NULLS LAST, consignee_code DESC NULLS LAST,
              consignee_reference DESC NULLS LAST, mark DESC NULLS LAST, ssp_invoice_type DESC NULLS LAST,
              interchange_sender DESC NULLS LAST, creation_date DESC NULLS LAST) AS rn
-  FROM fw
+  FROM filewheel
 ) WHERE rn = 1
