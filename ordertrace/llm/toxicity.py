@@ -84,22 +84,34 @@ def _raw(machine: Machine, row: np.ndarray, at: np.ndarray, rows: int) -> tuple[
     return machine.bias + np.bincount(row, machine.weights[at], rows) + ((sums**2).sum(1) - squares) / 2, sums
 
 
-def fit_machine(terms: np.ndarray, row: np.ndarray, at: np.ndarray, label: np.ndarray, factors: int = 4, steps: int = 300, rate: float = 0.05, decay: float = 2e-3) -> Machine:
-    """Fit by gradient descent with momentum and step sizes of their own (Adam) on the log loss."""
+def fit_machine(terms: np.ndarray, row: np.ndarray, at: np.ndarray, label: np.ndarray, factors: int = 4, passes: int = 12, batch_rows: int = 1024, rate: float = 0.02, decay: float = 2e-3) -> Machine:
+    """Fit by gradient descent on the log loss, in batches, with momentum and step sizes of their own (Adam).
+
+    Small inputs get more passes, so that there are 300 steps at least.
+    """
     rng = np.random.default_rng(20_240_503)
     theta = np.concatenate([np.zeros((len(terms), 1)), rng.normal(0, 0.05, (len(terms), factors))], 1)
     share = np.clip(label.mean(), 1e-4, 1 - 1e-4)
     bias, one, two = float(np.log(share / (1 - share))), np.zeros_like(theta), np.zeros_like(theta)
     seen = np.maximum(np.bincount(at, minlength=len(terms)), 1)[:, None] / len(label)
-    for step in range(1, steps + 1):
-        machine = Machine(terms, theta[:, 0], theta[:, 1:], bias)
-        raw, sums = _raw(machine, row, at, len(label))
-        error = 1 / (1 + np.exp(-np.clip(raw, -30, 30))) - label
-        own = error[row]
-        grad = np.stack([np.bincount(at, own * x, len(terms)) for x in (np.ones(len(at)), *(sums[row] - theta[at, 1:]).T)], 1) / len(label) + decay * theta * seen
-        one, two = 0.9 * one + 0.1 * grad, 0.99 * two + 0.01 * grad**2
-        theta = theta - rate * (one / (1 - 0.9**step)) / (np.sqrt(two / (1 - 0.99**step)) + 1e-8)
-        bias -= rate * float(error.mean())
+    place = rng.permutation(len(label))  # each row's place in the batches
+    order = np.argsort(place[row], kind="stable")
+    row, at, label = place[row][order], at[order], label[np.argsort(place)]
+    begins = range(0, len(label), batch_rows)
+    step = 0
+    for _ in range(max(passes, -(-300 // len(begins)))):
+        for begin in begins:
+            step += 1
+            own = label[begin : begin + batch_rows]
+            a, b = np.searchsorted(row, (begin, begin + len(own)))
+            r, t = row[a:b] - begin, at[a:b]
+            raw, sums = _raw(Machine(terms, theta[:, 0], theta[:, 1:], bias), r, t, len(own))
+            error = 1 / (1 + np.exp(-np.clip(raw, -30, 30))) - own
+            e = error[r]
+            grad = np.stack([np.bincount(t, e * x, len(terms)) for x in (np.ones(len(t)), *(sums[r] - theta[t, 1:]).T)], 1) / len(own) + decay * theta * seen
+            one, two = 0.9 * one + 0.1 * grad, 0.99 * two + 0.01 * grad**2
+            theta = theta - rate * (one / (1 - 0.9**step)) / (np.sqrt(two / (1 - 0.99**step)) + 1e-8)
+            bias -= rate * float(error.mean())
     return Machine(terms, theta[:, 0], theta[:, 1:], bias)
 
 
