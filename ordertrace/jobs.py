@@ -27,6 +27,7 @@ from ordertrace.plans import tables as TB
 from ordertrace.session import work_folder
 from ordertrace.sources.extract import source_extract as _extract
 from ordertrace.sources.loader import Sources, load_sources, read_table
+from ordertrace.sources.schemas import ORDER_OUTCOMES
 
 # Example search text used when none is given.
 DEFAULT_SEARCH = "po-1"
@@ -393,8 +394,9 @@ def order_status_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_error_risk(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Error risk of every open order, from a model trained on finished orders."""
-    return RK.order_error_risk(sources(spark, source_dir))
+    """Error risk of every open order, from a model trained on closed orders."""
+    closings = spark.read.schema(ORDER_OUTCOMES).parquet(f"{source_dir.rstrip('/')}/order_outcomes.parquet")
+    return RK.order_error_risk(sources(spark, source_dir), closings)
 
 
 def top_error_codes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -105,6 +105,17 @@ SENDERS = T.StructType(
     ]
 )
 
+# How operations closed an order; open orders have no row, reopened ones several.
+ORDER_OUTCOMES = T.StructType(
+    [
+        T.StructField("outcome_id", T.LongType()),
+        T.StructField("customer_order_reference_nbr", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("closed_at", T.TimestampNTZType()),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "filewheel": FILEWHEEL,
     "internal": INTERNAL,

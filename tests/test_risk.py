@@ -1,4 +1,4 @@
-"""The error-risk model: held-out quality on finished orders, and scores for open orders."""
+"""The error-risk model: held-out quality on closed orders, and scores for open orders."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from ordertrace import jobs
 from ordertrace.operators import journey as J
 from ordertrace.operators import risk as RK
 from ordertrace.sources.loader import load_sources
@@ -13,27 +14,38 @@ from ordertrace.sources.schemas import KEY
 
 
 @pytest.fixture(scope="module")
-def labelled(spark, data_root):
-    src = load_sources(spark, f"{data_root}/sf0.01")
-    parts = J.JourneyInputs.build(src)
-    features = RK.early_features(src, parts.programs)
-    data = features.join(RK.outcomes(J.order_journey(src, parts)), KEY, "inner").checkpoint(eager=True)
-    return src, data
-
-
-def test_held_out_auc_beats_chance(labelled):
-    _, data = labelled
-    finished = data.filter(F.col("finished")).withColumn("__h", F.xxhash64(*KEY) % 5 == 0)
-    train, test = finished.filter(~F.col("__h")), finished.filter(F.col("__h"))
-    model = RK.train(train)
-    scored = model.model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-    assert auc > 0.7
-
-
-def test_every_open_order_gets_a_score(labelled):
-    src, data = labelled
-    scores = RK.order_error_risk(src)
-    open_orders = data.filter(~F.col("finished")).count()
-    assert scores.count() == open_orders
-    assert scores.filter((F.col("risk") < 0) | (F.col("risk") > 1) | F.col("risk").isNull()).count() == 0
+def data(spark, data_root):
+    src = load_sources(spark, f"{data_root}/sf0.1")
+    closings = spark.read.parquet(f"{data_root}/sf0.1/order_outcomes.parquet")
+    programs = J.JourneyInputs.build(src).programs.select(*KEY, F.array_join("programs", ",").alias("program_names"))
+    return RK.risk_data(src, closings).join(programs, KEY).checkpoint(eager=True)
+
+
+def auc(scored, column):
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=column).evaluate(scored)
+
+
+def test_held_out_orders_are_ranked_better_than_by_their_programs(data):
+    known = data.filter("label is not null").withColumn("held", F.xxhash64(*KEY) % 5 == 0)
+    train, test = known.filter("not held"), known.filter("held")
+    rates = train.groupBy("program_names").agg(F.avg("label").alias("rate"))
+    by_program = auc(test.join(rates, "program_names", "left").fillna(0.0, ["rate"]), "rate")
+    model = auc(RK.train(train).model.transform(test), "rawPrediction")
+    quiet = test.filter("has_intake_error = 0 and has_routed_error = 0")
+    unseen = auc(RK.train(train).model.transform(quiet), "rawPrediction")
+    print(f"held-out AUC: {model:.3f}; by program {by_program:.3f}; orders without an early error {unseen:.3f}")
+    assert model > by_program + 0.05 and model > 0.6
+
+
+def test_no_feature_decides_the_label(data):
+    for name in ("has_intake_error", "has_routed_error"):
+        assert data.filter(f"{name} = 1 and label is not null").select("label").distinct().count() == 2
+
+
+def test_every_open_order_gets_a_score(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    scores = jobs.order_error_risk(spark, folder)
+    closed = spark.read.parquet(f"{folder}/order_outcomes.parquet").select(*KEY)
+    orders = load_sources(spark, folder).filewheel.select(*KEY).dropna().distinct()
+    assert scores.count() == orders.join(closed, KEY, "left_anti").count()
+    assert scores.filter("risk < 0 or risk > 1 or risk is null").count() == 0
