@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -57,6 +58,17 @@ def test_incremental_merge_equals_full_build(spark, folder, tmp_path):
     assert same_rows(again, expected)
 
 
+def test_incremental_merge_drops_orders_that_left_the_sources(spark, folder, tmp_path):
+    src = load_sources(spark, folder)
+    path = str(tmp_path / "journey")
+    TB.journey_table_build(src, path, buckets=997)  # most buckets hold a single reference
+    gone = F.coalesce(F.xxhash64(KEY[0]) % 4 == 0, F.lit(False))
+    fewer = replace(src, filewheel=src.filewheel.filter(~gone))
+    expected = J.order_journey(fewer).select(*J.JOURNEY_COLUMNS)
+    assert expected.count() < TB.read_journey_table(spark, path).count()
+    assert same_rows(TB.journey_incremental_merge(fewer, path), expected)
+
+
 def test_filewheel_merge_is_independent_of_portions(spark, folder, tmp_path):
     fw = load_sources(spark, folder).filewheel
     expected = V.latest_interface_versions(fw)
