@@ -24,16 +24,74 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ordertrace.llm.common import slices
 
-#: Given names by script and gender.
+#: Given names by script and gender. Names that are mostly other words where a sentence
+#: begins (Will, May, Hope) are left out: they would turn the word behind them into a surname.
 GIVEN_NAMES = {
-    "latin female": "Anna Maria Emma Sophie Laura Julia Sarah Elena Carmen Lucia Claire Camille Chloe Ingrid Katharina Emily Olivia Alice Isabel Marie".split(),
-    "latin male": "John Michael David Thomas Peter Paul Carlos Miguel Javier Pierre Antoine Lucas Hans Stefan Klaus James Robert William Daniel Pablo".split(),
-    "cyrillic female": "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана".split(),
-    "cyrillic male": "Иван Сергей Дмитрий Алексей Андрей Михаил Николай Владимир".split(),
-    "greek female": "Μαρία Ελένη Κατερίνα Σοφία Άννα Βασιλική".split(),
-    "greek male": "Γιώργος Δημήτρης Νίκος Κώστας Γιάννης Παναγιώτης".split(),
+    "latin female": """
+        Anna Maria Emma Sophie Laura Julia Sarah Elena Carmen Lucia Claire Camille Chloe Ingrid Katharina Emily Olivia Alice Isabel Marie
+        Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Karen Lisa Nancy Betty Margaret Sandra Ashley Kimberly Donna Michelle Carol
+        Amanda Dorothy Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Pamela Nicole Helen Samantha Katherine
+        Christine Debra Rachel Carolyn Janet Catherine Heather Diane Ruth Julie Joyce Virginia Kelly Lauren Christina Joan Evelyn Judith Megan
+        Cheryl Hannah Jacqueline Martha Gloria Teresa Ann Anne Sara Kathryn Janice Abigail Sophia Frances Jean Judy Isabella Charlotte Amelia
+        Harriet Eleanor Lucy Lily Ella Jane Victoria Grace Zoe Molly Fiona Siobhan Niamh Aoife Bridget Caroline Louise Georgina Emilia Clara
+        Ursula Monika Petra Sabine Renate Helga Karin Brigitte Gisela Susanne Andrea Claudia Birgit Gabriele Heike Silke Anja Nadine Katrin
+        Kathrin Lena Lea Leonie Johanna Greta Frieda Hannelore Elfriede Gertrud Hildegard Erika Angelika Ute Jutta Cornelia Franziska Antje Annette
+        Nathalie Isabelle Sylvie Monique Françoise Valérie Véronique Sandrine Céline Aurélie Émilie Hélène Chloé Léa Manon Inès Jeanne
+        Margaux Élodie Amélie Juliette Brigitta Geneviève Simone Odile Josephine Joséphine Thérèse Margot Mathilde Élise Elise Agnès Agnes
+        María Lucía Ana Josefa Isabela Dolores Pilar Teresita Francisca Cristina Antonia Mercedes Rosario Beatriz Inés Sofía Martina Paula Daniela
+        Valentina Camila Gabriela Alejandra Fernanda Ximena Guadalupe Verónica Raquel Silvia Marta Rocío Montserrat Consuelo Esperanza Juana Luisa
+        Giulia Chiara Francesca Alessandra Federica Giovanna Paola Elisa Ilaria Bianca Rosa Angelina Lucrezia Ginevra Aurora Serena Roberta
+        Mariana Joana Inês Catarina Leonor Matilde Fátima Margarida Larissa Letícia Juliana Fabiana Agnieszka Małgorzata Katarzyna Joanna Ewa
+        Zofia Magdalena Aleksandra Barbora Jana Lenka Kateřina Zuzana Ilona Zsófia Katalin Ioana Elif Zeynep Ayşe Fatma Emine Hatice Merve
+        Astrid Freja Sigrid Solveig Annika Kristina Linnea Maja Elin Karolina Aino Helmi Sanna Femke Sanne Anouk Marieke Lotte Saskia
+        Fatima Aisha Khadija Maryam Leila Layla Yasmin Noor Amina Zainab Salma Huda Priya Ananya Deepika Lakshmi Sunita Anjali Kavita Pooja
+        Yuki Sakura Haruka Yoko Akiko Keiko Naoko Mei Ling Xiu Jiayi Minji Soyeon Thuy Olga Natalia Svetlana Tatiana Irina Ekaterina Oksana Galina
+    """.split(),
+    "latin male": """
+        John Michael David Thomas Peter Paul Carlos Miguel Javier Pierre Antoine Lucas Hans Stefan Klaus James Robert William Daniel Pablo
+        Richard Joseph Charles Christopher Matthew Anthony Donald Steven Andrew Kenneth Joshua Kevin Brian George Timothy Ronald Jason Edward
+        Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick Frank Raymond
+        Jack Dennis Jerry Tyler Aaron Jose Adam Nathan Henry Zachary Douglas Kyle Noah Ethan Jeremy Walter Keith Roger Terry Austin Sean Gerald
+        Carl Harold Dylan Arthur Lawrence Jordan Jesse Bryan Billy Bruce Gabriel Joe Logan Alan Juan Albert Willie Elijah Wayne Randy Vincent
+        Mason Roy Ralph Bobby Russell Bradley Philip Phillip Eugene Oliver Harry Oscar Leo Liam Owen Callum Ewan Angus Declan Nigel Graham Simon
+        Mark Martin Ian Neil Stuart Geoffrey Trevor Max Tom Tim Mike Steve Dave Jim Ben Sam Dan Matt Chris Alex Tony Nick Greg Jeff Ken Fred
+        Wolfgang Jürgen Günter Günther Dieter Manfred Horst Helmut Gerhard Werner Uwe Bernd Rainer Ralf Jörg Andreas Matthias Markus Sebastian
+        Florian Tobias Felix Jonas Lukas Leon Finn Moritz Maximilian Johannes Johann Karl Friedrich Heinrich Wilhelm Otto Ludwig Ernst Kurt Heinz
+        Christoph Philipp Fabian Jan Sven Torsten Thorsten Holger Axel Dirk Volker Joachim Herbert Hermann Rudolf Anton Franz Josef Jakob Georg
+        Jacques Michel Alain Philippe Bernard Nicolas Christophe Laurent Frédéric Olivier Julien Guillaume Sébastien Thierry Pascal Éric François
+        Gérard René André Marcel Louis Henri Étienne Hugo Jules Théo Mathieu Matthieu Rémi Benoît Yves Xavier Didier Cédric Fabrice Jérôme Maxime
+        José Manuel Francisco Antonio Jesús Alejandro Fernando Luis Sergio Jorge Alberto Álvaro Adrián Diego Raúl Rubén Enrique Ramón Vicente
+        Andrés Joaquín Eduardo Ignacio Rafael Óscar Iván Emilio Gustavo Ricardo Rodrigo Mateo Santiago Felipe Hernán Julio César Arturo Gonzalo
+        Giuseppe Giovanni Mario Luigi Angelo Vincenzo Salvatore Marco Matteo Lorenzo Alessandro Francesco Paolo Roberto Stefano Davide Luca
+        Riccardo Federico Giorgio Enzo João Pedro Tiago Rui Nuno Paulo Gonçalo Bruno Thiago Piotr Krzysztof Andrzej Tomasz Paweł Marcin Michał
+        Jakub Łukasz Wojciech Grzegorz Jiří Petr Pavel Tomáš Zdeněk László István Gábor Ferenc Andrei Mihai Mehmet Mustafa Ahmet Emre Murat Burak
+        Lars Erik Anders Björn Gustav Magnus Nils Olaf Henrik Mikael Jens Søren Mikkel Rasmus Juha Mikko Antti Pekka Willem Pieter Joost Maarten
+        Mohammed Muhammad Mohamed Ahmed Ali Omar Hassan Hussein Ibrahim Yusuf Khalid Tariq Karim Rahul Amit Raj Vijay Sanjay Arjun Rohan Anil Suresh
+        Hiroshi Takashi Kenji Haruto Takeshi Wei Jun Hao Jian Minho Jihoon Minh Vladimir Sergey Sergei Dmitry Ivan Igor Oleg Boris Alexei Mikhail Yuri
+    """.split(),
+    "cyrillic female": """
+        Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Анастасия Юлия Людмила Галина Валентина Надежда Вера Любовь Дарья
+        Алина Ксения Полина Виктория Александра Марина Лариса Оксана Тамара Нина Зоя Софья София Евгения Маргарита Яна Кристина Алёна Алла Раиса
+    """.split(),
+    "cyrillic male": """
+        Иван Сергей Дмитрий Алексей Андрей Михаил Николай Владимир Александр Павел Пётр Петр Евгений Юрий Виктор Олег Игорь Борис Василий
+        Анатолий Константин Максим Роман Денис Антон Артём Артем Илья Кирилл Никита Егор Григорий Валерий Вячеслав Станислав Тимур Фёдор Георгий
+    """.split(),
+    "greek female": """
+        Μαρία Ελένη Κατερίνα Σοφία Άννα Βασιλική Γεωργία Αικατερίνη Παναγιώτα Ευαγγελία Δήμητρα Κωνσταντίνα Ιωάννα Αγγελική Χριστίνα Ειρήνη
+        Αναστασία Παρασκευή Φωτεινή Αλεξάνδρα Δέσποινα Ευγενία Χρυσούλα Νίκη Ζωή Θεοδώρα
+    """.split(),
+    "greek male": """
+        Γιώργος Δημήτρης Νίκος Κώστας Γιάννης Παναγιώτης Γεώργιος Ιωάννης Κωνσταντίνος Δημήτριος Νικόλαος Βασίλης Βασίλειος Χρήστος Αθανάσιος
+        Θανάσης Μιχάλης Μιχαήλ Ευάγγελος Σπύρος Αντώνης Αναστάσιος Θεόδωρος Ανδρέας Χαράλαμπος Αλέξανδρος Στέλιος Πέτρος Ηλίας Σταύρος
+    """.split(),
 }
-TITLES = set("Mr Mrs Ms Miss Dr Prof Herr Frau Señor Señora Sr Sra Monsieur Madame Mme".split())
+TITLES = set(
+    """
+    Mr Mrs Ms Miss Mx Dr Prof Doctor Professor Herr Herrn Frau Fräulein Doktor Professorin Señor Señora Señorita Sr Sra Srta Dra Monsieur Madame
+    Mademoiselle Mme Mlle Signor Signora Senhor Senhora Pani Господин Госпожа Κύριος Κυρία
+    """.split()
+)
 #: Letters that may stand for each other, and digits.
 LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 LETTERS += [x.upper() for x in LETTERS]
@@ -49,8 +107,7 @@ NUMBER = re.compile(
     r"|(?P<social>\d{3}-\d{2}-\d{4})(?!\w)|(?P<card>\d(?:[ -]?\d){12,18})(?!\w))"
 )
 IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b")
-CAPITAL = "[A-ZÀ-ÖØ-ÞΆ-ΫА-Я]"
-PERSON = re.compile(rf"(?<!\w)({CAPITAL}\w*)\.? ({CAPITAL}[^\W\d_]+)(?: ({CAPITAL}[^\W\d_]+))?(?!\w)")
+CAPITALISED = re.compile(r"(?<!\w)[A-ZÀ-ÖØ-ÞĀ-ſȘȚΆ-ΫЀ-Я][^\W\d_]*(?!\w)")
 
 
 class Surrogates:
@@ -130,6 +187,29 @@ def _check(body: str) -> int:
     return -sum(twice) % 10
 
 
+def names_of(text: str) -> dict[str, str]:
+    """Words that name people, and whether each is a given name or a surname.
+
+    A title or a known given name begins a person's name wherever it stands among
+    capitalised words; up to two other capitalised words behind it belong to it.
+    """
+    names: dict[str, str] = {}
+    before, given, end, left = "", "", -9, 0
+    for m in CAPITALISED.finditer(text):
+        word = m.group()
+        gap = text[end : m.start()] if m.start() - end < 3 else ""
+        if not (gap in (" ", "-") or gap in (". ", ".", "'", "’") and (len(before) == 1 or before in TITLES)):
+            given, left = "", 0
+        if left and word not in TITLES and len(word) > 1:  # an initial may stand between names
+            names |= {given: "given"} if given else {}
+            names[word] = "given" if word in GIVEN else "surname"
+            left -= 1
+        if word in GIVEN or word in TITLES:
+            given, left = word if word in GIVEN else "", 2
+        before, end = word, m.end()
+    return names
+
+
 def entities_of(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of each personal item, in order and apart."""
     found = []
@@ -139,11 +219,7 @@ def entities_of(text: str) -> list[tuple[int, int, str]]:
         found += [(*m.span(), m.lastgroup) for m in NUMBER.finditer(text)]
         found += [(*m.span(), "iban") for m in IBAN.finditer(text)]
         found += [(*m.span(), "secret") for m in SECRET.finditer(text)]
-    names: dict[str, str] = {}
-    for m in PERSON.finditer(text):
-        first, *rest = (x for x in m.groups() if x)
-        if first in GIVEN or first in TITLES:
-            names |= {x: "given" if x in GIVEN else "surname" for x in ([first] if first in GIVEN else []) + rest}
+    names = names_of(text)
     if names:  # also where they stand alone later or earlier
         found += [(*m.span(), names[m.group()]) for m in re.finditer(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})(?!\w)", text)]
     apart, end = [], 0
