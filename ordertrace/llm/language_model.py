@@ -177,11 +177,11 @@ def _pairs(model: Model, hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray,
     return ids, before
 
 
-def fit_model(docs: DataFrame, least_count: int = 2) -> Model:
+def fit_model(docs: DataFrame, least_count: int = 1) -> Model:
     """Count all texts of docs and store the model in a new folder under the shared work folder.
 
-    Pairs seen less than least_count times are counted like all, but not stored: their
-    share goes to rest(v). Null texts count as empty; an empty table gives a model that
+    All pairs are stored. With a least_count above 1, pairs seen less often are counted like
+    all, but not stored: the model gets smaller, and their share goes to rest(v). Null texts count as empty; an empty table gives a model that
     knows no word.
     """
     spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string").alias("text"))
