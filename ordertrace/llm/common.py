@@ -33,6 +33,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def matched(rows: DataFrame, table: DataFrame, key: str, heavy: int = 10_000) -> DataFrame:
+    """rows joined with the columns of table by key, though few keys may hold most of the rows.
+
+    table has each key once, with its number of rows as weight. Its `heavy` weightiest keys are
+    broadcast, so only rows of lighter keys are shuffled. rows is read twice and table more
+    often; both should be cheap to read.
+    """
+    top = table.orderBy(F.desc("weight"), key).limit(heavy)
+    rest = table.join(F.broadcast(top.select(key)), key, "left_anti").drop("weight")
+    lighter = rows.join(F.broadcast(top.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(top.drop("weight")), key).unionAll(lighter.join(rest, key))
+
+
 def parts(spark: SparkSession) -> int:
     """How many parts to deal rows into; the cluster's setting follows the size of its data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

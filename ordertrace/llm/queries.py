@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrace.llm import decontaminate, language, language_model, licenses, near_duplicates, packing, quality, surrogates, token_files, toxicity
-from ordertrace.llm.common import fold_of, read_table
+from ordertrace.llm import conversations, decontaminate, language, language_model, licenses, line_dedup, near_duplicates, packing, quality, surrogates, token_files, toxicity, whitening
+from ordertrace.llm.common import fold_of, read_table, stored
 from ordertrace.llm.tokens import default_tokenizer
 
 
@@ -68,3 +68,24 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     written = token_files.write_token_files(read_table(spark, folder, "documents"), default_tokenizer())
     docs = token_files.read_token_files(spark, written)
     return docs.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's place on the eight components of greatest variance, scaled to unit variance."""
+    white = whitening.whiten(read_table(spark, folder, "embeddings"))
+    # A long is too short for the deviations of very many rows; whole_deviation holds them all.
+    return white.withColumn("whole_deviation", F.col("deviation")).withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines, how many went because ten documents or more have them, and a digest of the rest."""
+    kept = line_dedup.drop_shared_lines(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repaired_conversations(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """Faults, edits and a digest of the repaired turns for each of the expected conversations."""
+    judged = stored(conversations.judge_conversations(turns, expected), "repaired-conversations")
+    digests = conversations.digest_turns(conversations.repair_turns(turns, judged)).withColumnRenamed("conv_id", "id")
+    both = judged.join(digests, F.col("conv_id").eqNullSafe(F.col("id")), "left").drop("id")
+    return both.withColumn("repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)))
