@@ -14,14 +14,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrace.operators import analytics as A
+from ordertrace.operators import backlog as B
 from ordertrace.operators import correlate as C
 from ordertrace.operators import journey as J
 from ordertrace.operators import lines as L
 from ordertrace.operators import orders as O
 from ordertrace.operators import rollups as R
+from ordertrace.operators import history as H
+from ordertrace.operators import quantities as Q
 from ordertrace.operators import risk as RK
+from ordertrace.operators import trace as T
 from ordertrace.operators import versions as V
 from ordertrace.operators.links import order_link_groups as _link_groups
+from ordertrace.plans import audit as AU
 from ordertrace.plans import documents as D
 from ordertrace.plans import tables as TB
 from ordertrace.session import work_folder
@@ -466,6 +471,39 @@ def order_link_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return _link_groups(C.orders(src), C.link_sales_orders(src), C.invoice_facts(src, facts))
 
 
+# Histories, traces and audits ----------------------------------------------
+
+
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's list status over time: one row per longest unbroken stretch of one status."""
+    return H.order_status_history(sources(spark, source_dir).filewheel)
+
+
+def daily_step_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each day and journey step: orders that entered it and orders waiting there at the day's end."""
+    return B.daily_step_backlog(B.step_entries(sources(spark, source_dir)))
+
+
+def order_line_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each order line: the last step it reached, how many it skipped, and its first error."""
+    return T.order_line_trace(sources(spark, source_dir))
+
+
+def sales_order_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity handed off, ordered and invoiced for each linked sales order."""
+    return Q.sales_order_quantities(sources(spark, source_dir))
+
+
+def resent_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items added, removed or changed in each file that a reference was sent again with."""
+    return Q.resent_order_changes(sources(spark, source_dir).filewheel)
+
+
+def source_row_audit(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Write each table's usable rows and those set aside, by reason, and count them."""
+    return AU.source_row_audit(sources(spark, source_dir), path or work_folder(spark, "source-audit"))
+
+
 def raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One table as stored, with its declared types."""
     return read_table(spark, source_dir, name)

@@ -129,18 +129,18 @@ def orphan_internal_rows(src: Sources) -> DataFrame:
     """Internal rows that belong to no order, with the first reason that applies.
 
     Each internal row is looked up against the filewheel rows of its line id,
-    reduced to three facts per (line id, ref): the id exists, the ref matches,
-    some matching row is routed (non-SSP program) with a complete key.
+    reduced to four facts per (line id, ref): the id exists, the ref matches,
+    some matching row is routed (non-SSP program), and some routed one names a file.
     """
     internal = src.internal
     fw = src.filewheel.filter(F.col("gvi_interface_line_id").isNotNull())
-    routed_complete = (
-        F.col("program").isNotNull() & ~is_ssp(F.col("program")) & F.col(REF).isNotNull() & F.col(FILE).isNotNull()
+    routed = F.col("program").isNotNull() & ~is_ssp(F.col("program"))
+    by_ref = fw.groupBy("gvi_interface_line_id", REF).agg(
+        F.bool_or(routed).alias("__routed"), F.bool_or(routed & F.col(FILE).isNotNull()).alias("__in_file")
     )
-    by_ref = fw.groupBy("gvi_interface_line_id", REF).agg(F.bool_or(routed_complete).alias("__routed"))
     ids = fw.select("gvi_interface_line_id").distinct().withColumn("__id_exists", F.lit(True))
     ref_hit = by_ref.filter(F.col(REF).isNotNull()).select(
-        F.col("gvi_interface_line_id").alias("__lid"), F.col(REF).alias("__ref"), "__routed"
+        F.col("gvi_interface_line_id").alias("__lid"), F.col(REF).alias("__ref"), "__routed", "__in_file"
     )
     ids = ids.withColumnRenamed("gvi_interface_line_id", "__id")
     j = keyed_join(internal, ids, {"gvi_fw_interface_line_id": "__id"}, "left").drop("__id")
@@ -150,6 +150,7 @@ def orphan_internal_rows(src: Sources) -> DataFrame:
         .when(F.col("__id_exists").isNull(), F.lit("no_such_line"))
         .when(F.col("__lid").isNull(), F.lit("other_reference"))
         .when(~F.col("__routed"), F.lit("intake_line"))
+        .when(~F.col("__in_file"), F.lit("no_file_name"))
     )
     out = j.withColumn("reason", reason).filter(F.col("reason").isNotNull())
     return out.select(*[f.name for f in INTERNAL.fields], "reason")

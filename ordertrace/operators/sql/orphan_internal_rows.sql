@@ -4,7 +4,9 @@ SELECT it.*,
             WHEN NOT EXISTS (SELECT 1 FROM fw WHERE fw.gvi_interface_line_id = it.gvi_fw_interface_line_id) THEN 'no_such_line'
             WHEN NOT EXISTS (SELECT 1 FROM fw WHERE fw.gvi_interface_line_id = it.gvi_fw_interface_line_id
                               AND fw.customer_order_reference_nbr = it.customer_order_reference_nbr) THEN 'other_reference'
-            ELSE 'intake_line' END AS reason
+            WHEN NOT EXISTS (SELECT 1 FROM fw WHERE fw.gvi_interface_line_id = it.gvi_fw_interface_line_id
+                              AND fw.customer_order_reference_nbr = it.customer_order_reference_nbr AND fw.program <> 'SSP') THEN 'intake_line'
+            ELSE 'no_file_name' END AS reason
 FROM it
 WHERE NOT EXISTS (SELECT 1 FROM links WHERE links.ref = it.customer_order_reference_nbr
                    AND links.line_id = it.gvi_fw_interface_line_id)
