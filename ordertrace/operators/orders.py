@@ -9,6 +9,8 @@ lookup against the (size-checked) sender directory.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from ordertrace.functions.flags import COMPLETED, ERROR, IN_PROGRESS, NOT_REACHED, flag_rank, status_of_rank
 from ordertrace.functions.text import contains_like, normalize_search
 from ordertrace.functions.times import epoch_if_null, ts_literal
-from ordertrace.operators.joins import lookup_join
+from ordertrace.operators.joins import BROADCAST_MAX_ROWS, keyed_join, lookup_join
 from ordertrace.operators.ranking import with_position
 from ordertrace.sources.loader import Sources
 from ordertrace.sources.schemas import FILE, KEY, REF
@@ -208,27 +210,61 @@ def page_of(ranked_source: DataFrame, limit: int, offset: int) -> DataFrame:
     return ranked.filter((F.col("position") > offset) & (F.col("position") <= offset + limit))
 
 
+class Page(NamedTuple):
+    """One page of the order list and its paging record (one row)."""
+
+    rows: DataFrame
+    paging: DataFrame
+
+
+def order_page(src: Sources, q: str | None = None, limit: int | None = None, offset: int | None = None) -> Page:
+    """One page of the order list, most recently updated first, optionally only of orders matching a search.
+
+    The page's orders are found from keys and update times alone; only their rows are then
+    read in full and summarised. Both results share those keys and times.
+    """
+    limit, offset = normalize_paging(limit, offset)
+    latest = _latest_updates(src, q)
+    listed = page_of(latest, limit, offset).select(*[F.col(c).alias(f"__p_{c}") for c in KEY], "position")
+    # A page of usual size goes to every task.
+    listed = F.broadcast(listed) if limit <= BROADCAST_MAX_ROWS else listed
+    on = {c: f"__p_{c}" for c in KEY}
+    rows = keyed_join(src.filewheel, listed, on, "left_semi", null_safe=tuple(KEY))
+    summary = order_summary(replace(src, filewheel=rows))
+    placed = keyed_join(summary, listed, on, null_safe=tuple(KEY)).select(*SUMMARY_COLUMNS, "position").orderBy("position")
+    total = latest.agg(F.count(F.lit(1)).cast("long").alias("order_count"))
+    return Page(placed, _paging_record(total, limit, offset))
+
+
+def _latest_updates(src: Sources, q: str | None) -> DataFrame:
+    """The latest update of every order, or of those matching a search."""
+    q = normalize_search(q)
+    fw = src.filewheel if q is None else src.filewheel.filter(key_matches(q))
+    return fw.groupBy(*KEY).agg(F.max("last_update_date").alias("last_update_date"))
+
+
 def order_list_page(src: Sources, limit: int | None = None, offset: int | None = None) -> DataFrame:
     """One page of the order list, most recently updated first."""
-    limit, offset = normalize_paging(limit, offset)
-    return page_of(order_summary(src), limit, offset)
+    return order_page(src, None, limit, offset).rows
 
 
 def order_search_page(src: Sources, q: str | None, limit: int | None = None, offset: int | None = None) -> DataFrame:
     """One page of the order list filtered by a search on ref or file name."""
-    limit, offset = normalize_paging(limit, offset)
-    return page_of(order_summary(src, q), limit, offset)
+    return order_page(src, q, limit, offset).rows
 
 
 def order_paging_stats(
     src: Sources, limit: int | None = None, offset: int | None = None, q: str | None = None
 ) -> DataFrame:
     """The paging record of a list page: limit, offset, returned, total, page, total_pages."""
-    limit, offset = normalize_paging(limit, offset)
+    return _paging_record(order_count(src, q), *normalize_paging(limit, offset))
+
+
+def _paging_record(count: DataFrame, limit: int, offset: int) -> DataFrame:
     total = F.col("order_count")
     lim = F.lit(limit).cast("long")
     off = F.lit(offset).cast("long")
-    return order_count(src, q).select(
+    return count.select(
         lim.alias("limit"),
         off.alias("offset"),
         F.greatest(F.lit(0).cast("long"), F.least(lim, total - off)).alias("returned"),
@@ -292,7 +328,7 @@ def resort_page(
     if direction not in ("asc", "desc"):
         raise ValueError(f"unknown sort direction {direction!r}")
     limit, offset = normalize_paging(limit, offset)
-    page = list_view(page_of(order_summary(src), limit, offset), as_of or dt.datetime(1970, 1, 1))
+    page = list_view(order_page(src, None, limit, offset).rows, as_of or dt.datetime(1970, 1, 1))
     if field == "creation_date":
         sort_key = epoch_if_null(F.col("creation_date"))
     else:

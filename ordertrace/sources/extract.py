@@ -5,15 +5,15 @@ tables in another; the sender directory may come from either or from a file.
 Each database is configured separately; a table whose database has no
 settings fails the job rather than being skipped.
 
-JDBC reads are partitioned on a numeric id column with explicit bounds, so a
-large table is read by many tasks in parallel instead of one connection.
+JDBC reads are split into ranges of a numeric id column, between its least and
+greatest value, so many tasks read a large table in parallel.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrace.sources.loader import conform, read_table
@@ -38,13 +38,46 @@ def _jdbc_schema(name: str) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in TABLES[name].fields)
 
 
+def jdbc_connection(name: str, conf: Mapping[str, str]) -> dict[str, str]:
+    """Reader options that name a table and how to reach it."""
+    given = {option: conf[option] for option in ("url", "user", "password", "driver") if option in conf}
+    return {**given, "dbtable": f"{conf.get('table_prefix', '')}{name}", "fetchsize": conf.get("fetchsize", "10000")}
+
+
+def jdbc_ranges(name: str, conf: Mapping[str, str], id_range: Callable[[str], tuple | None]) -> dict[str, str]:
+    """Reader options that split a table by its id column; none for tables without one, or without rows.
+
+    id_range(column) gives the column's least and greatest value; it is asked only if the
+    settings don't name them. Rows outside the range, and those without an id, are read too.
+    """
+    column = PARTITION_COLUMN.get(name)
+    if column is None:
+        return {}
+    bounds = conf.get(f"{name}.lower"), conf.get(f"{name}.upper")
+    if None in bounds:
+        bounds = id_range(column) or (None, None)
+    if None in bounds:
+        return {}
+    lower, upper = bounds
+    return {"partitionColumn": column, "lowerBound": str(lower), "upperBound": str(upper), "numPartitions": conf.get("num_partitions", "64")}
+
+
+def _id_range(spark: SparkSession, connection: Mapping[str, str], column: str) -> tuple | None:
+    """One row from the database, which an index on the column answers at once."""
+    reach = {k: v for k, v in connection.items() if k != "dbtable"}
+    query = f"SELECT MIN({column}) AS least, MAX({column}) AS greatest FROM {connection['dbtable']}"
+    row = spark.read.format("jdbc").options(**reach, query=query).load().first()
+    return None if row is None else tuple(row)
+
+
 def read_source_table(spark: SparkSession, name: str, settings: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Read one table with its declared schema from its database's settings.
 
     Settings per database: ``{"format": "parquet" | "jdbc" | ..., "path": ...}``
     for files, or ``{"format": "jdbc", "url": ..., "table_prefix": ...,
-    "user": ..., "password": ..., "num_partitions": ..., "<table>.lower": ...,
-    "<table>.upper": ...}`` for a database.
+    "user": ..., "password": ..., "num_partitions": ...}`` for a database. The id
+    range to split is asked of the database, unless ``"<table>.lower"`` and
+    ``"<table>.upper"`` give it.
     """
     db = DATABASE_OF[name]
     conf = settings.get(db)
@@ -57,25 +90,9 @@ def read_source_table(spark: SparkSession, name: str, settings: Mapping[str, Map
         return read_table(spark, conf["path"], name, fmt)
     if "url" not in conf:
         raise MissingSourceSettings(f"{db} settings need a JDBC url")
-    reader = (
-        spark.read.format("jdbc")
-        .option("url", conf["url"])
-        .option("dbtable", f"{conf.get('table_prefix', '')}{name}")
-        .option("customSchema", _jdbc_schema(name))
-        .option("fetchsize", conf.get("fetchsize", "10000"))
-    )
-    for opt in ("user", "password", "driver"):
-        if opt in conf:
-            reader = reader.option(opt, conf[opt])
-    part = PARTITION_COLUMN.get(name)
-    if part and f"{name}.lower" in conf and f"{name}.upper" in conf:
-        reader = (
-            reader.option("partitionColumn", part)
-            .option("lowerBound", conf[f"{name}.lower"])
-            .option("upperBound", conf[f"{name}.upper"])
-            .option("numPartitions", conf.get("num_partitions", "64"))
-        )
-    df = reader.load()
+    connection = jdbc_connection(name, conf)
+    ranges = jdbc_ranges(name, conf, lambda column: _id_range(spark, connection, column))
+    df = spark.read.format("jdbc").options(**connection, **ranges, customSchema=_jdbc_schema(name)).load()
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[name].fields])
 
 
@@ -94,9 +111,11 @@ def source_extract(
     counts = []
     for name in TABLES:
         source = read_source_table(spark, name, settings)
-        rows_read = source.count()
+        # Counted while they are copied, so the database is read once.
+        read = Observation()
         target = f"{out_path.rstrip('/')}/{name}.{fmt}"
-        conform(source).write.mode("overwrite").format(fmt).save(target)
+        conform(source.observe(read, F.count(F.lit(1)).alias("rows"))).write.mode("overwrite").format(fmt).save(target)
+        rows_read = read.get["rows"]
         rows_written = read_table(spark, out_path, name, fmt).count()
         counts.append((name, rows_read, rows_written))
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_written bigint")

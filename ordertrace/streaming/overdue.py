@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordertrace.operators.joins import keyed_join
 from ordertrace.operators.orders import is_ssp
 from ordertrace.operators.versions import ROW_ID
 from ordertrace.sources.loader import conform
@@ -82,6 +81,15 @@ def overdue_rows(state: DataFrame, max_hours: float) -> DataFrame:
     return timed.filter("validated_at is null or validated_at > due_at").select(*ALERT_COLUMNS)
 
 
+def _changed_alerts(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Alerts that are new or altered, standing, and those that are withdrawn, with their last values."""
+    times = F.struct("routed_at", "due_at", "validated_at")
+    both = before.withColumn("new", F.lit(False)).unionByName(now.withColumn("new", F.lit(True)))
+    pairs = both.groupBy(*ALERT_KEY).agg(F.max(F.when(F.col("new"), times)).alias("now"), F.max(F.when(~F.col("new"), times)).alias("was"))
+    changed = pairs.filter(~F.col("now").eqNullSafe(F.col("was")))
+    return changed.select(*ALERT_KEY, F.coalesce("now", "was").alias("times"), F.col("now").isNotNull().alias("standing")).select(*ALERT_KEY, "times.*", "standing")
+
+
 def run_overdue_validation(
     filewheel_stream: DataFrame,
     internal_stream: DataFrame,
@@ -105,10 +113,7 @@ def run_overdue_validation(
         write_batch(batch, batch_id, state_path)
         now = overdue_rows(current_rows(spark, state_path, STATE, STATE_KEY), max_hours)
         before = current_rows(spark, alerts_path, ALERT, ALERT_KEY, batch_id).filter("standing").select(*ALERT_COLUMNS)
-        same_key = {c: c for c in ALERT_KEY}
-        raised = now.exceptAll(before).withColumn("standing", F.lit(True))
-        withdrawn = keyed_join(before, now, same_key, "left_anti", null_safe=(ROW_ID,)).withColumn("standing", F.lit(False))
-        write_batch(raised.unionByName(withdrawn), batch_id, alerts_path)
+        write_batch(_changed_alerts(before, now), batch_id, alerts_path)
 
     query = state.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="30 seconds")
