@@ -87,19 +87,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file atomically (write then rename) via Hadoop's file system."""
+def write_new_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that must not exist yet; readers see all of it or nothing."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    if fs.exists(target) or not fs.rename(tmp, target):
+        raise FileExistsError(f"{path} was written by another job")
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder; none if there is no such folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in fs.listStatus(path)] if fs.exists(path) else []
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
