@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from ordertrace.llm.common import slices, texts_of
 
 DIMENSIONS, SYMBOLS = 1024, 64
+#: Texts and letter sequences that are bundled at a time.
+TEXTS, SEQUENCES = 2048, 8192
 LETTER = np.random.default_rng(20_240_502).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
 _symbol = np.full(0x110000, 255, np.uint8)
 
@@ -63,8 +65,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_prototypes(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their unit-length prototypes, from a table with text and lang.
 
-    What reaches the driver is a row for each language and letter sequence seen. Common
-    ground of all languages is taken off, so that prototypes point to what sets them apart.
+    What reaches the driver is a row for each language and letter sequence seen.
     """
     known = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(F.col("lang").cast("string"), "text")
     rows = known.mapInArrow(_counted, "lang string, gram long, n double").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
@@ -78,17 +79,27 @@ def learn_prototypes(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return langs, prototypes / np.maximum(np.linalg.norm(prototypes, axis=1, keepdims=True), 1e-12)
 
 
+def _profiles(found: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The bundled vectors of some texts' sequences, a few thousand sequences at a time."""
+    seen = np.unique(np.concatenate([g for g, _ in found]))
+    profiles = np.zeros((len(found), DIMENSIONS), np.float32)
+    for i in range(0, len(seen), SEQUENCES):
+        some = seen[i : i + SEQUENCES]
+        counts = np.zeros((len(found), len(some)), np.float32)
+        for row, (numbers, n) in zip(counts, found):
+            a, b = np.searchsorted(numbers, (some[0], some[-1] + 1))
+            row[np.searchsorted(some, numbers[a:b])] = n[a:b]
+        profiles += counts @ gram_vectors(some).astype(np.float32)
+    return profiles
+
+
 def _compared(langs: list[str], prototypes: np.ndarray, keep: list[str]):
     prototypes = prototypes.T.astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 2 << 20):
             found = [grams(t) for t in batch.column("text").to_pylist()]
-            seen = np.unique(np.concatenate([g for g, _ in found]))
-            counts = np.zeros((len(found), len(seen)), np.float32)
-            for row, (numbers, n) in zip(counts, found):
-                row[np.searchsorted(seen, numbers)] = n
-            profiles = counts @ gram_vectors(seen).astype(np.float32)
+            profiles = np.concatenate([_profiles(found[i : i + TEXTS]) for i in range(0, len(found), TEXTS)])
             cosines = profiles @ prototypes / np.maximum(np.linalg.norm(profiles, axis=1, keepdims=True), 1e-9)
             known = np.array([len(n) > 0 for _, n in found]) & bool(langs)
             best = cosines.argmax(1) if langs else np.zeros(len(found), int)

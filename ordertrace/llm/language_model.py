@@ -111,12 +111,12 @@ def _gathered(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[
 def _packed(key: np.ndarray, n: np.ndarray) -> tuple[bytes, bytes]:
     """Sorted keys as their steps, which compress well, and counts."""
     steps = np.diff(key, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return zlib.compress(steps.tobytes(), 1), zlib.compress(n.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zlib.compress(steps.tobytes(), 1), zlib.compress(n.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpacked(keys: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
     plain = lambda raw, kind, size: np.ascontiguousarray(np.frombuffer(zlib.decompress(raw), np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
-    return np.cumsum(plain(keys, "<u8", 8), dtype=np.uint64), plain(counts, "<u4", 4).astype(np.int64)
+    return np.cumsum(plain(keys, "<u8", 8), dtype=np.uint64), plain(counts, "<i8", 8)
 
 
 BLOBS = "part int, keys binary, counts binary"
@@ -298,7 +298,9 @@ def score_texts(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
 def held_out_scores(docs: DataFrame, training: Column) -> DataFrame:
     """Score every text by a model of the rows where `training` holds.
 
-    Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
+    Null texts count as empty, repeated rows are counted and scored each, and a null `training`
+    holds a row out. An empty table gives an empty result. Returns doc_id, held_out, n_tokens,
+    n_known, train_tokens, base_score and score.
     """
     named = texts_of(docs).withColumn("held_out", F.coalesce(~training, F.lit(True)))
     model = fit_model(named.filter(~F.col("held_out")))

@@ -99,7 +99,8 @@ CLASS = {c: x for x in (*LETTERS, "0123456789") for c in x}
 HEX = {c: x for x in ("0123456789", "abcdef") for c in x}
 GIVEN = {n: names for names in GIVEN_NAMES.values() for n in names}
 
-EMAIL = re.compile(r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+LOCAL = re.compile(r"[\w.%+-]")
 SECRET = re.compile(r"(?<=[=:\s\"'])(?=[A-Za-z_-]*\d)[A-Za-z0-9_-]{20,}(?![\w-])")
 NUMBER = re.compile(
     r"(?<![\w.])(?:(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
@@ -191,30 +192,41 @@ def names_of(text: str) -> dict[str, str]:
     """Words that name people, and whether each is a given name or a surname.
 
     A title or a known given name begins a person's name wherever it stands among
-    capitalised words; up to two other capitalised words behind it belong to it.
+    capitalised words; the capitalised words that follow it belong to it.
     """
     names: dict[str, str] = {}
-    before, given, end, left = "", "", -9, 0
+    before, given, end, inside = "", "", -9, False
     for m in CAPITALISED.finditer(text):
         word = m.group()
         gap = text[end : m.start()] if m.start() - end < 3 else ""
         if not (gap in (" ", "-") or gap in (". ", ".", "'", "’") and (len(before) == 1 or before in TITLES)):
-            given, left = "", 0
-        if left and word not in TITLES and len(word) > 1:  # an initial may stand between names
+            given, inside = "", False
+        if inside and word not in TITLES and len(word) > 1:  # an initial may stand between names
             names |= {given: "given"} if given else {}
             names[word] = "given" if word in GIVEN else "surname"
-            left -= 1
         if word in GIVEN or word in TITLES:
-            given, left = word if word in GIVEN else "", 2
+            given, inside = word if word in GIVEN else "", True
         before, end = word, m.end()
     return names
 
 
+def emails_of(text: str) -> Iterator[tuple[int, int, str]]:
+    """E-mail addresses, read backwards from each host, so that long runs of letters are passed once."""
+    end = 0
+    for m in HOST.finditer(text):
+        begin = m.start()
+        while begin > end and LOCAL.match(text, begin - 1):
+            begin -= 1
+        if begin < m.start():
+            yield begin, m.end(), "email"
+        end = m.end()
+
+
 def entities_of(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of each personal item, in order and apart."""
     found = []
     if "@" in text:
-        found += [(*m.span(), "email") for m in EMAIL.finditer(text)]
+        found += emails_of(text)
     if re.search("[0-9]", text):
         found += [(*m.span(), m.lastgroup) for m in NUMBER.finditer(text)]
         found += [(*m.span(), "iban") for m in IBAN.finditer(text)]

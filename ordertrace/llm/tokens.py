@@ -19,8 +19,8 @@ LETTERS = "A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\u024f"
 #: Pieces at whose ends the tokenizer always cuts: a word up to its punctuation, or up to white space.
 PIECE = re.compile(f"[{SPACE}]*[{LETTERS}]+(?![^{SPACE}.,;:!?])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 ENDS_OPEN = re.compile(f"(^|[{SPACE}])$")
-#: Pieces kept per worker (some 150 bytes each) and the longest one that is kept.
-TABLE_PIECES, LONGEST_KEPT = 500_000, 48
+#: Pieces that a worker's table takes (some 150 bytes each) before it starts anew, and the longest one that is kept.
+TABLE_PIECES, LONGEST_KEPT = 300_000, 48
 
 _encoders: dict[str, TextEncoder] = {}
 
@@ -34,34 +34,49 @@ class _SpaceRun(Exception):
     """A text has white space before a space, so it can't be cut at every space."""
 
 
-class _Pieces(dict):
-    """Ids of pieces as little-endian 32-bit bytes; a missing piece goes through the tokenizer."""
+class _Table(dict):
+    """Ids by text. A full table starts anew, and takes what is still used from the one before."""
+
+    def __init__(self):
+        super().__init__()
+        self.before: dict[str, bytes] = {}
+
+    def renew_if_full(self) -> None:
+        if len(self) > TABLE_PIECES:
+            self.before = dict(self)
+            self.clear()
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.before.get(text)
+        if ids is None:
+            ids = self.encoded(text)
+        if len(text) <= LONGEST_KEPT:
+            self[text] = ids
+        return ids
+
+
+class _Pieces(_Table):
+    """Ids of pieces as little-endian 32-bit bytes; a new piece goes through the tokenizer."""
 
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(piece) <= LONGEST_KEPT:
-            self[piece] = ids
-        return ids
+    def encoded(self, piece: str) -> bytes:
+        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
 
 
-class _Words(dict):
+class _Words(_Table):
     """Ids of what stands between two spaces, with the space before it."""
 
     def __init__(self, pieces: _Pieces):
         super().__init__()
         self.pieces = pieces
 
-    def __missing__(self, word: str) -> bytes:
+    def encoded(self, word: str) -> bytes:
         if ENDS_OPEN.search(word):
             raise _SpaceRun
-        ids = b"".join(map(self.pieces.__getitem__, PIECE.findall(" " + word)))
-        if len(word) <= LONGEST_KEPT:
-            self[word] = ids
-        return ids
+        return b"".join(map(self.pieces.__getitem__, PIECE.findall(" " + word)))
 
 
 class TextEncoder:
@@ -78,8 +93,7 @@ class TextEncoder:
         if not text:
             return b""
         for table in (self.pieces, self.words):
-            if len(table) > TABLE_PIECES:
-                table.clear()
+            table.renew_if_full()
         first, *words = text.split(" ")
         try:
             if words and ENDS_OPEN.search(first):
