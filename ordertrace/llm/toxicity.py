@@ -5,7 +5,8 @@ short vector; the dot product of two terms' vectors is the weight of their meeti
 text, so that an insult aimed at a group can count for more than either word.
 
 Learning has two passes over the labelled rows: Spark counts in how many toxic and other
-texts each term occurs, and the machine is fitted on the terms whose share clearly differs.
+texts each term occurs, and the machine is fitted on the terms whose share clearly differs
+and on common ones, whatever their share: two terms may tell nothing but by their meeting.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ordertrace.llm.common import slices, texts_of
+from ordertrace.llm.common import discard, slices, stored, texts_of
 from ordertrace.llm.words import words_of
 
 TERM_BITS = 22
@@ -115,12 +116,15 @@ def fit_machine(terms: np.ndarray, row: np.ndarray, at: np.ndarray, label: np.nd
     return Machine(terms, theta[:, 0], theta[:, 1:], bias)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, training: Column, sample_rows: int = 40_000, most_terms: int = 4096, least_z: float = 4.0) -> Machine:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, training: Column, sample_rows: int = 40_000, most_terms: int = 4096, least_z: float = 4.0, common_terms: int = 2048) -> Machine:
     """Fit the machine on up to about `sample_rows` labelled texts, chosen by a hash of their id.
 
     docs: doc_id, text; labels: doc_id, toxic (1 or 0; other values and null ids are passed
     over). A term is used if its share among toxic texts is `least_z` standard errors above
-    or below that among others, and at most `most_terms` are, the clearest first.
+    or below that among others, and at most `most_terms` are, the clearest first. So are the
+    `common_terms` that vary most between texts, chosen without regard to labels; pairs of
+    rarer terms, neither of which tells anything alone, are not learned. Repeated rows count
+    each time.
     """
     known = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & training).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = sample_rows / max(known.count(), 1)
@@ -129,11 +133,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training: Column, sample_
     n = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(n) < 2:
         return Machine(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, 1)), 12.0 if n.get(1) else -12.0)
-    counts = rows.mapInArrow(_counted, "term long, n0 long, n1 long").groupBy("term").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    counts = rows.mapInArrow(_counted, "term long, n0 long, n1 long").groupBy("term").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).filter("n0 + n1 >= 3")
+    counts = stored(counts, "term-counts")
     p0, p1, p = (F.col("n0") + 0.5) / (n[0] + 1), (F.col("n1") + 0.5) / (n[1] + 1), (F.col("n0") + F.col("n1") + 1) / (n[0] + n[1] + 2)
     z = F.abs(p1 - p0) / F.sqrt(p * (1 - p) * (1 / n[0] + 1 / n[1]))
-    best = counts.withColumn("z", z).filter((F.col("z") >= least_z) & (F.col("n0") + F.col("n1") >= 3)).orderBy(F.desc("z"), "term").limit(most_terms)
-    terms = np.array(sorted(r["term"] for r in best.select("term").collect()), np.int64)
+    clear = counts.withColumn("z", z).filter(F.col("z") >= least_z).orderBy(F.desc("z"), "term").limit(most_terms)
+    texts = F.col("n0") + F.col("n1")
+    common = counts.orderBy(F.desc(texts * (n[0] + n[1] - texts)), "term").limit(common_terms)
+    terms = np.array(sorted(r["term"] for r in clear.select("term").union(common.select("term")).distinct().collect()), np.int64)
+    discard(counts)
     marked = rows.mapInArrow(_marked(terms), "doc_id long, toxic int, terms array<bigint>").toPandas().sort_values("doc_id")
     sizes = marked["terms"].map(len).to_numpy()
     at = np.concatenate([np.asarray(x, np.int64) for x in marked["terms"]])
