@@ -348,6 +348,11 @@ def filtered_lines(
     return L.filtered_lines(lines, errors_only, program, direction, from_time, to_time)
 
 
+def line_filter_page(spark: SparkSession, source_dir: str, page_size: int | None = None, **filters) -> DataFrame:
+    """Every order's diagnostic lines that pass the filters of filtered_lines, cut into numbered pages."""
+    return L.line_pages(filtered_lines(spark, source_dir, **filters), page_size)
+
+
 # Documents ------------------------------------------------------------------------
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertrace.operators import analytics as A
+from ordertrace.operators import lines as L
 from ordertrace.operators import orders as O
 from ordertrace.sources.extract import jdbc_connection, jdbc_ranges
 from ordertrace.sources.loader import load_sources
@@ -73,6 +74,19 @@ def test_resorted_page_and_list_view(spark):
     }
 
 
+@pytest.mark.parametrize("stretch", [3, 100_000])
+def test_pages_of_an_orders_filtered_lines(spark, stretch):
+    """Eleven lines of one order, of which the errors among them have gaps in their numbers, and one of another."""
+    flags = ["E", "P", "E1", "P", "P", "P", "P", "P", "e", "E", "E"]
+    rows = [("PO-1", "a", k, flag) for k, flag in enumerate(flags, 1)] + [("PO-2", "a", 1, "E")]
+    lines = spark.createDataFrame(rows, "customer_order_reference_nbr string, file_name string, line_seq long, process_flag string")
+    figures = ["line_seq", "position", "page", "returned", "total", "total_pages"]
+    got = L.line_pages(L.filtered_lines(lines, errors_only=True), 2, stretch).orderBy(*KEY, "line_seq")
+    want = [(1, 1, 1, 2, 5, 3), (3, 2, 1, 2, 5, 3), (9, 3, 2, 2, 5, 3), (10, 4, 2, 2, 5, 3), (11, 5, 3, 1, 5, 3), (1, 1, 1, 1, 1, 1)]
+    assert [tuple(r) for r in got.select(*figures).collect()] == want
+    assert {(r.page, r.total_pages) for r in L.line_pages(lines, 0, stretch).collect()} == {(1, 1)}
+
+
 def test_orders_by_sales_order_number(spark):
     t = base_tables()
     t["filewheel"].append(fw(5, "SSP", "P", at(8), None, file="b.dat"))
