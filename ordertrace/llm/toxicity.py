@@ -64,7 +64,7 @@ def _marked(terms: np.ndarray):
         for batch in slices(batches, "text"):
             row, at = _known(terms, batch.column("text"))
             edges = np.searchsorted(row, np.arange(batch.num_rows + 1))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array([at[a:b] for a, b in zip(edges, edges[1:])], pa.list_(pa.int64()))], ["doc_id", "toxic", "terms"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array([at[a:b].astype(np.int32) for a, b in zip(edges, edges[1:])], pa.list_(pa.int32()))], ["doc_id", "toxic", "terms"])
 
     return run
 
@@ -95,7 +95,7 @@ def fit_machine(terms: np.ndarray, row: np.ndarray, at: np.ndarray, label: np.nd
     share = np.clip(label.mean(), 1e-4, 1 - 1e-4)
     bias, one, two = float(np.log(share / (1 - share))), np.zeros_like(theta), np.zeros_like(theta)
     seen = np.maximum(np.bincount(at, minlength=len(terms)), 1)[:, None] / len(label)
-    place = rng.permutation(len(label))  # each row's place in the batches
+    place = rng.permutation(len(label)).astype(np.int32)  # each row's place in the batches
     order = np.argsort(place[row], kind="stable")
     row, at, label = place[row][order], at[order], label[np.argsort(place)]
     begins = range(0, len(label), batch_rows)
@@ -142,10 +142,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training: Column, sample_
     common = counts.orderBy(F.desc(texts * (n[0] + n[1] - texts)), "term").limit(common_terms)
     terms = np.array(sorted(r["term"] for r in clear.select("term").union(common.select("term")).distinct().collect()), np.int64)
     discard(counts)
-    marked = rows.mapInArrow(_marked(terms), "doc_id long, toxic int, terms array<bigint>").toPandas().sort_values("doc_id")
+    marked = rows.mapInArrow(_marked(terms), "doc_id long, toxic int, terms array<int>").toPandas().sort_values("doc_id")
     sizes = marked["terms"].map(len).to_numpy()
-    at = np.concatenate([np.asarray(x, np.int64) for x in marked["terms"]])
-    return fit_machine(terms, np.repeat(np.arange(len(sizes)), sizes), at, marked["toxic"].to_numpy())
+    at = np.concatenate([np.asarray(x, np.int32) for x in marked["terms"]])
+    return fit_machine(terms, np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), at, marked["toxic"].to_numpy())
 
 
 def _scored(machine: Machine, keep: list[str]):
