@@ -5,8 +5,9 @@ validation, hand-off, sales order, invoice.  A split order with N programs has
 an intake step, a split marker and five steps per program (2 + 5N).
 
 The plan: a per-order scaffold of steps is generated with array expressions
-and exploded (its size per order is bounded by 2 + 5N), then left-joined once
-to the union of all rollups on (order, step, program).  No per-order loop, no
+and exploded (its size per order is bounded by 2 + 5N).  Its values come from a map
+per order, keyed by step and program and bounded likewise, so that everything
+meets by order alone and each table is shuffled once.  No per-order loop, no
 collect, no Python UDF.
 """
 
@@ -22,10 +23,9 @@ from ordertrace.functions.flags import COMPLETED, NOT_REACHED, label_of_rank, la
 from ordertrace.functions.times import ts_literal
 from ordertrace.operators import correlate as C
 from ordertrace.operators import rollups as R
-from ordertrace.operators.joins import keyed_join
 from ordertrace.operators.orders import order_details
 from ordertrace.sources.loader import Sources
-from ordertrace.sources.schemas import FILE, KEY, REF
+from ordertrace.sources.schemas import KEY
 
 JOURNEY_COLUMNS = [
     *KEY,
@@ -105,16 +105,17 @@ CASE WHEN n < 2 OR s < 2 THEN CAST(NULL AS STRING)
      ELSE element_at(programs, CAST(div(s - 2 - n, 4) + 1 AS INT)) END"""
 
 
-def scaffold(programs: DataFrame) -> DataFrame:
+def scaffold(programs: DataFrame, *keep: str) -> DataFrame:
     """One row per (order, step_seq) with its step_key and program (NULL when unsplit).
 
-    The per-order row count is 6, or 2 + 5N for N >= 2 programs.
+    The per-order row count is 6, or 2 + 5N for N >= 2 programs. Columns to ``keep`` go along.
     """
-    counted = programs.select(*KEY, "programs", "program_count", F.col("program_count").alias("n"))
+    counted = programs.select(*KEY, *keep, "programs", "program_count", F.col("program_count").alias("n"))
     last = F.when(F.col("n") < 2, F.lit(5)).otherwise(F.lit(1) + F.lit(5) * F.col("n"))
     seqs = counted.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))).alias("s"))
     return seqs.selectExpr(
         *KEY,
+        *keep,
         "programs",
         "program_count",
         "s AS step_seq",
@@ -123,27 +124,24 @@ def scaffold(programs: DataFrame) -> DataFrame:
     )
 
 
+def _place(step_key: Column, program: Column) -> Column:
+    """Name of a step among an order's steps; no step key begins with another and a hyphen."""
+    return F.when(program.isNull(), step_key).otherwise(F.concat(step_key, F.lit("-"), program))
+
+
 def step_values(parts: JourneyInputs) -> DataFrame:
-    """Every value a step can take, keyed by (order, step_key, program).
+    """Per order: its programs, and every value that a step can take, as a map by step and program.
 
     Per-order values carry a NULL program (unsplit orders and the intake
     step); per-program values carry the program (branches of split orders).
-    The keys are unique, so the scaffold's left join never multiplies steps.
     """
-    none_s = F.lit(None).cast("string")
-    gvi = R.stage_rollup(parts.src, parts.grain).select(
-        *KEY, "step_key", none_s.alias("program"), "status", "event_time", "line_count", "error_code"
-    )
-    branch = R.branch_grain(parts.grain)
-    interface = gvi.unionByName(branch).select(
-        "*",
-        none_s.alias("flow_status_code"),
-        none_s.alias("order_number"),
-        none_s.alias("invoice_number"),
-    )
-    sales = R.sales_values(parts.facts)
-    invoices = R.invoice_values(parts.invoice_facts, parts.facts)
-    return interface.unionByName(sales).unionByName(invoices)
+    interface = R.interface_steps(parts.grain)
+    names = ["step_key", "program", "status", "event_time", "line_count", "error_code", "flow_status_code", "order_number", "invoice_number"]
+    later = R.sales_values(parts.facts).unionByName(R.invoice_values(parts.invoice_facts, parts.facts))
+    later = later.groupBy(*KEY).agg(F.collect_list(F.struct(*names)).alias("__later"))
+    entries = F.when(F.col("__later").isNull(), F.col("entries")).otherwise(F.concat("entries", "__later"))
+    by_place = F.map_from_entries(F.transform(entries, lambda e: F.struct(_place(e["step_key"], e["program"]), e)))
+    return interface.join(later, KEY, "left").select(*KEY, "programs", "program_count", by_place.alias("values"))
 
 
 def _step_name_sql(step_key: str, program: str, program_count: str) -> tuple[str, str]:
@@ -166,15 +164,11 @@ def _step_name(step_key: Column, program: Column, program_count: Column) -> tupl
 def order_journey(src: Sources, parts: JourneyInputs | None = None) -> DataFrame:
     """Every order's journey: one row per (order, step_seq)."""
     parts = JourneyInputs.build(src) if parts is None else parts
-    steps = scaffold(parts.programs)
-    values = step_values(parts)
-    joined = keyed_join(
-        steps,
-        values,
-        {REF: REF, FILE: FILE, "step_key": "step_key", "program": "program"},
-        "left",
-        null_safe=("program",),
-    )
+    steps = scaffold(step_values(parts), "values")
+    value = F.element_at("values", _place(F.col("step_key"), F.col("program")))
+    found = steps.withColumn("__v", value)
+    taken = ["status", "event_time", "line_count", "error_code", "flow_status_code", "order_number", "invoice_number"]
+    joined = found.select(*KEY, "programs", "program_count", "step_seq", "step_key", "program", *[F.col("__v")[c].alias(c) for c in taken])
     is_split_step = F.col("step_key") == C.STEP_SPLIT
     name, desc = _step_name(F.col("step_key"), F.col("program"), F.col("program_count"))
     return joined.select(
@@ -248,10 +242,13 @@ def branch_rollup(src: Sources, parts: JourneyInputs | None = None) -> DataFrame
     )
 
 
-def overall_status(journey: DataFrame) -> DataFrame:
-    """error > processing > completed > pending over all steps of each order."""
-    agg = journey.groupBy(*KEY).agg(F.max(rank_of_status(F.col("status"))).alias("__rank"))
-    return agg.select(*KEY, label_of_rank(F.col("__rank")).alias("overall_status"))
+def overall_status(journey: DataFrame, **more: Column) -> DataFrame:
+    """error > processing > completed > pending over all steps of each order.
+
+    ``more`` names further aggregates of an order's steps to take in the same pass.
+    """
+    agg = journey.groupBy(*KEY).agg(F.max(rank_of_status(F.col("status"))).alias("__rank"), *[c.alias(n) for n, c in more.items()])
+    return agg.select(*KEY, label_of_rank(F.col("__rank")).alias("overall_status"), *more)
 
 
 def label_steps(journey: DataFrame) -> DataFrame:

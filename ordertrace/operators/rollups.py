@@ -125,6 +125,56 @@ def programs_from_grain(grain: DataFrame) -> DataFrame:
     )
 
 
+def _entry(step_key: Column, program: Column, rank: Column, event_time: Column, line_count: Column, error_code: Column) -> Column:
+    none = F.lit(None).cast("string")
+    return F.struct(
+        step_key.alias("step_key"),
+        program.alias("program"),
+        status_of_rank(rank).alias("status"),
+        event_time.alias("event_time"),
+        line_count.cast("long").alias("line_count"),
+        error_code.alias("error_code"),
+        none.alias("flow_status_code"),
+        none.alias("order_number"),
+        none.alias("invoice_number"),
+    )
+
+
+def interface_steps(grain: DataFrame) -> DataFrame:
+    """Per order: programs and program_count, and the values of its interface steps in ``entries``.
+
+    The same values as programs_from_grain, stage_rollup (NULL program) and branch_grain
+    give, but from one gathering of an order's grain rows, of which there are a few per
+    program; so these rows are shuffled once and not for each of the three.
+    """
+    item = F.struct("origin", "step_key", "program", "rank", "event_time", "line_count", "err")
+    g = F.col("__g")
+    named = lambda rows: F.array_sort(F.array_distinct(rows["program"]))
+    routed = named(F.filter(g, lambda x: (x["origin"] == FROM_FILEWHEEL) & (x["step_key"] == C.STEP_ROUTED)))
+    internal = named(F.filter(g, lambda x: (x["origin"] == FROM_INTERNAL) & x["program"].isNotNull()))
+    none = F.lit(None).cast("string")
+    steps = F.array(*[F.lit(k) for k in (C.STEP_SSP, *BRANCH_GVI_STEPS)])
+    by_step = F.transform(steps, lambda k: F.struct(k.alias("k"), F.filter(g, lambda x: x["step_key"] == k).alias("rows")))
+    rolled = F.transform(
+        F.filter(by_step, lambda s: F.size(s["rows"]) > 0),
+        lambda s: _entry(
+            s["k"],
+            none,
+            F.array_max(s["rows"]["rank"]),
+            F.array_max(s["rows"]["event_time"]),
+            F.aggregate(s["rows"]["line_count"], F.lit(0).cast("long"), lambda a, b: a + b),
+            F.array_min(s["rows"]["err"])["c"],
+        ),
+    )
+    branches = F.transform(
+        F.filter(g, lambda x: x["step_key"].isin(*BRANCH_GVI_STEPS) & x["program"].isNotNull()),
+        lambda x: _entry(x["step_key"], x["program"], x["rank"], x["event_time"], x["line_count"], none),
+    )
+    gathered = grain.groupBy(*KEY).agg(F.collect_list(item).alias("__g"))
+    found = gathered.select(*KEY, F.concat(routed, F.array_except(internal, routed)).alias("programs"), F.concat(rolled, branches).alias("entries"))
+    return found.select(*KEY, "programs", F.size("programs").cast("long").alias("program_count"), "entries")
+
+
 def order_programs(src: Sources) -> DataFrame:
     return programs_from_grain(interface_grain(src))
 

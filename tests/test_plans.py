@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ordertrace import jobs
@@ -36,3 +38,12 @@ def test_count_reads_only_the_key_columns(spark, folder):
 def test_summary_aggregates_map_side(spark, folder):
     text = plan_text(jobs.order_summary(spark, folder))
     assert "partial_max" in text and "partial_collect_list" in text
+
+
+def shuffle_keys(df) -> list[str]:
+    return re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan_text(df))
+
+
+def test_stalled_orders_gather_interface_rows_by_step_once(spark, folder):
+    keys = shuffle_keys(jobs.stalled_orders(spark, folder))
+    assert len([k for k in keys if "step_key" in k]) == 1
