@@ -14,7 +14,9 @@ from ordertrace.functions.times import ts_literal
 from ordertrace.operators import journey as J
 from ordertrace.operators import orders as O
 from ordertrace.operators import versions as V
+from ordertrace.plans import documents as D
 from ordertrace.plans import tables as TB
+from ordertrace.session import names_in
 from ordertrace.sources.extract import MissingSourceSettings, source_extract
 from ordertrace.sources.loader import Sources, load_sources, read_table
 from ordertrace.sources.schemas import KEY, TABLES
@@ -185,3 +187,11 @@ def test_source_extract_copies_every_row(spark, folder, tmp_path):
         assert row["rows_read"] == row["rows_written"] == read_table(spark, folder, name).count()
     with pytest.raises(MissingSourceSettings):
         source_extract(spark, {"interface": {"format": "parquet", "path": folder}}, str(tmp_path / "x"))
+
+
+def test_exported_documents_are_compressed(spark, folder, tmp_path):
+    path = str(tmp_path / "documents")
+    docs = D.order_detail_export(load_sources(spark, folder), path)
+    assert docs.count() == O.order_details(load_sources(spark, folder)).count()
+    names = [n for n in names_in(spark, path) if n.startswith("part-")]
+    assert names and all(n.endswith(".gz") for n in names)
