@@ -49,7 +49,7 @@ def test_stalled_orders_gather_interface_rows_by_step_once(spark, folder):
     assert len([k for k in keys if "step_key" in k]) == 1
 
 
-@pytest.mark.parametrize("name", ["step_lines"])
+@pytest.mark.parametrize("name", ["step_lines", "line_diagnostics"])
 def test_lines_meet_their_steps_by_order_alone(spark, folder, name):
     text = plan_text(getattr(jobs, name)(spark, folder))
     assert "ExistingRDD" not in text  # matched lines are not stored again
