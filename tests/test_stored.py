@@ -195,3 +195,10 @@ def test_exported_documents_are_compressed(spark, folder, tmp_path):
     assert docs.count() == O.order_details(load_sources(spark, folder)).count()
     names = [n for n in names_in(spark, path) if n.startswith("part-")]
     assert names and all(n.endswith(".gz") for n in names)
+
+
+def test_landed_files_follow_the_buckets_and_not_the_tasks(spark, folder, tmp_path):
+    rows = load_sources(spark, folder).filewheel
+    landed = S.land_batch(rows.repartition(8), "filewheel", 0, str(tmp_path), buckets=3)
+    assert same_rows(landed, rows)
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 3
