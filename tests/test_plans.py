@@ -7,6 +7,7 @@ import re
 import pytest
 
 from ordertrace import jobs
+from ordertrace.plans import tables as TB
 
 
 def plan_text(df) -> str:
@@ -54,3 +55,14 @@ def test_lines_meet_their_steps_by_order_alone(spark, folder, name):
     text = plan_text(getattr(jobs, name)(spark, folder))
     assert "ExistingRDD" not in text  # matched lines are not stored again
     assert len([k for k in re.findall(r"hashpartitioning\(([^)]*)\)", text) if "step" in k]) == 1
+
+
+def test_versions_are_shuffled_once_on_their_way_to_the_buckets(spark, folder, monkeypatch):
+    rows = jobs.raw_table(spark, folder, "filewheel")
+    latest = TB._latest_by_bucket(rows, 3)
+    assert plan_text(latest).count("Exchange") == 1
+    # An id that came very often is reduced in each task first, with the same result.
+    monkeypatch.setattr(TB, "has_hot_group", lambda *_: True)
+    reduced = TB._latest_by_bucket(rows, 3)
+    assert plan_text(reduced).count("Exchange") == 2
+    assert latest.exceptAll(reduced).isEmpty() and latest.count() == reduced.count()
