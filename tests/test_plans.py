@@ -7,7 +7,12 @@ import re
 import pytest
 
 from ordertrace import jobs
+from ordertrace.operators import correlate as C
+from ordertrace.operators import journey as J
 from ordertrace.plans import tables as TB
+from ordertrace.plans.buckets import deal
+from ordertrace.sources.schemas import FILE, REF
+from tests.builders import base_tables, sources
 
 
 def plan_text(df) -> str:
@@ -66,3 +71,19 @@ def test_versions_are_shuffled_once_on_their_way_to_the_buckets(spark, folder, m
     reduced = TB._latest_by_bucket(rows, 3)
     assert plan_text(reduced).count("Exchange") == 2
     assert latest.exceptAll(reduced).isEmpty() and latest.count() == reduced.count()
+
+
+def test_a_stored_journey_is_gathered_in_its_buckets(spark, folder):
+    journey = J.order_journey(jobs.sources(spark, folder), deal=lambda rows: deal(rows, REF, FILE, 3))
+    assert shuffle_keys(journey)[0].startswith("bucket")  # the last shuffle before the table is written
+
+
+def test_invoice_facts_are_not_shuffled_to_be_compared(spark, folder):
+    assert not [keys for keys in shuffle_keys(jobs.invoice_facts(spark, folder)) if "line_creation_date" in keys and "trx_number" in keys]
+
+
+def test_repeated_invoices_and_lines_give_one_fact(spark):
+    once = base_tables()
+    twice = {name: rows * 2 for name, rows in once.items()}
+    facts, again = (C.invoice_facts(sources(spark, **t)).collect() for t in (once, twice))
+    assert len(facts) == 1 and again == facts
